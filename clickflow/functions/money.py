@@ -1,0 +1,46 @@
+"""Order-independent sums and means of prices.
+
+A double sum depends on the order rows arrive in, so two runs over differently
+partitioned input can differ in the last bits. Prices carry at most two decimals,
+so they are summed exactly as whole cents in a ``bigint`` and divided once at the
+end, which gives the correctly rounded result whatever the partitioning. If any
+price in a group is not a whole number of cents (or is too large for cents to be
+exact), the group falls back to a plain double sum. All expressions are ordinary
+aggregates, so partial aggregation and streaming state work as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Largest absolute price still summed as cents; keeps cent sums far below 2**63.
+_MAX_CENT_PRICE = 1e12
+
+
+def _cents(price: Column) -> tuple[Column, Column]:
+    scaled = price * F.lit(100.0)
+    cents = F.round(scaled)
+    exact = (F.abs(scaled - cents) < F.lit(1e-6)) & (F.abs(price) < F.lit(_MAX_CENT_PRICE))
+    return cents.cast("long"), exact
+
+
+def price_sum(price: Column) -> Column:
+    """Sum of the non-null prices; null when there are none."""
+    cents, exact = _cents(price)
+    cent_sum = F.sum(F.when(exact, cents))
+    inexact = F.count(F.when(price.isNotNull() & ~exact, F.lit(1)))
+    return F.when(inexact == 0, cent_sum.cast("double") / F.lit(100.0)).otherwise(F.sum(price))
+
+
+def price_mean(price: Column) -> Column:
+    """Mean of the non-null prices; null when there are none."""
+    cents, exact = _cents(price)
+    cent_sum = F.sum(F.when(exact, cents))
+    inexact = F.count(F.when(price.isNotNull() & ~exact, F.lit(1)))
+    n = F.count(price)
+    return (
+        F.when(n == 0, F.lit(None).cast("double"))
+        .when(inexact == 0, cent_sum.cast("double") / (n * F.lit(100)).cast("double"))
+        .otherwise(F.sum(price) / n.cast("double"))
+    )
