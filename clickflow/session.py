@@ -34,6 +34,7 @@ def build_session(
         builder = builder.master(master)
     settings = dict(SESSION_DEFAULTS)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})

@@ -1,7 +1,7 @@
 """Reading the date-partitioned event archives.
 
-The archives are Parquet tables ``<root>/orders``, ``<root>/views`` and
-``<root>/cart``, partitioned by ``fecha``. A date range becomes a filter on the
+The archives are Parquet tables ``<root>/archive=orders``, ``<root>/archive=views``
+and ``<root>/archive=cart``, each partitioned by ``fecha``. A date range becomes a filter on the
 partition column, which Spark turns into partition pruning: folders outside the
 range are never listed or opened.
 """
@@ -47,7 +47,7 @@ def read_archive_table(
     spark: SparkSession, root: str, archive: str, from_date: DateLike = None, to_date: DateLike = None
 ) -> DataFrame:
     """One archive's rows with fecha in the range, with their stored schema."""
-    table = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/{archive}")
+    table = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/archive={archive}")
     return table.where(date_range_filter(from_date, to_date))
 
 
