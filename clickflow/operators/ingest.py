@@ -16,21 +16,24 @@ from clickflow.functions.decode import decode_payload, is_json_object, payload_t
 from clickflow.functions.event_time import parse_event_time as parse_time_text
 from clickflow.schema import EVENT_FIELDS
 
-_DECODED = "_event"
 
+def _decoded(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Record columns in ``keep`` plus the ten payload fields, parsed once per record.
 
-def _with_decoded(messages: DataFrame) -> DataFrame:
-    return messages.withColumn(_DECODED, decode_payload(F.col("payload")))
+    ``inline`` of a one-element array turns the parsed struct into columns through
+    a Generate node. Filters on generated columns are not pushed below it, so the
+    JSON parse is never copied into a filter and evaluated twice.
+    """
+    return messages.select(*[F.col(c) for c in keep], F.inline(F.array(decode_payload(F.col("payload")))))
 
 
-def _event_columns(time: Column | None = None) -> list[Column]:
-    cols = []
-    for name in EVENT_FIELDS:
-        col = F.col(f"{_DECODED}.{name}")
-        if name == "timestamp" and time is not None:
-            col = time
-        cols.append(col.alias(name))
-    return cols
+def _with_parsed_time(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Replace the event-time text by its parsed value, once per row (same Generate trick)."""
+    fields = [
+        (parse_time_text(F.col(name)) if name == "timestamp" else F.col(name)).alias(name)
+        for name in [*keep, *EVENT_FIELDS]
+    ]
+    return decoded.select(F.inline(F.array(F.struct(*fields))))
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -39,15 +42,12 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     One row per record, repeats included; a malformed payload gives ten nulls.
     ``keep`` names record columns (such as ``topic``) to carry along in front.
     """
-    decoded = _with_decoded(messages)
-    return decoded.select(*[F.col(c) for c in keep], *_event_columns())
+    return _decoded(messages, keep)
 
 
 def parse_event_time(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """As :func:`decode_messages`, with the event time parsed to a UTC timestamp or null."""
-    decoded = _with_decoded(messages)
-    time = parse_time_text(F.col(f"{_DECODED}.timestamp"))
-    return decoded.select(*[F.col(c) for c in keep], *_event_columns(time))
+    return _with_parsed_time(_decoded(messages, keep), keep)
 
 
 def is_valid(events: DataFrame) -> Column:

@@ -15,9 +15,20 @@ from pyspark.sql import functions as F
 from clickflow.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, SHOP_TOPICS
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Broker records stored as Parquet; only the five record columns are read."""
-    return spark.read.parquet(path).select(*MESSAGE_COLUMNS)
+def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Broker records stored as Parquet; only the five record columns are read.
+
+    Decoding JSON is the costliest step of every job and runs in the scan's tasks.
+    A large table yields one task per split, but a few unsplittable files (one
+    row group each) would leave most cores idle; in that case the records are
+    hash-spread by their coordinates over ``min_partitions`` tasks (default: the
+    cluster's parallelism). Copies of a record share coordinates and stay together.
+    """
+    records = spark.read.parquet(path).select(*MESSAGE_COLUMNS)
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < wanted:
+        records = records.repartition(wanted, "topic", "kafka_partition", "kafka_offset")
+    return records
 
 
 def message_stream_from_files(
