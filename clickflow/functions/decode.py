@@ -34,5 +34,15 @@ def decode_payload(payload: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (used to explain rejected messages)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text parses as a JSON object under the same strict options.
+
+    The probe schema has one string field, so no field can fail to convert and
+    the corrupt-record column is set only for invalid JSON or a non-object. Used
+    to explain rejected messages, so it runs on rejected rows only.
+    """
+    probe = F.from_json(
+        text,
+        "_probe STRING, _corrupt STRING",
+        dict(JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt"),
+    )
+    return probe.isNotNull() & probe.getField("_corrupt").isNull()
