@@ -29,12 +29,16 @@ CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 _SEP = "\u0001"
 
 
-def parse_event_time(text: Column) -> Column:
-    """Parse an event-time string into a timestamp, or null when it is not accepted."""
-    parts = F.split(
+def event_time_parts(text: Column) -> Column:
+    """The accepted text split into [date, hh:mm, ss, fraction, offset]; other sizes mean rejected."""
+    return F.split(
         F.regexp_replace(text, EVENT_TIME_PATTERN, _SEP.join(f"${i}" for i in range(1, 6))),
         _SEP,
     )
+
+
+def event_time_from_parts(parts: Column) -> Column:
+    """Timestamp from :func:`event_time_parts`; null unless the text was accepted and valid."""
     matched = F.size(parts) == 5
 
     def part(i: int, default: str) -> Column:
@@ -51,3 +55,12 @@ def parse_event_time(text: Column) -> Column:
         part(4, "+00:00"),
     )
     return F.when(matched, F.try_to_timestamp(canonical, F.lit(CANONICAL_FORMAT)))
+
+
+def parse_event_time(text: Column) -> Column:
+    """Parse an event-time string into a timestamp, or null when it is not accepted.
+
+    The parts are referenced several times; jobs that parse many rows first
+    materialise :func:`event_time_parts` as a column so the regex runs once per row.
+    """
+    return event_time_from_parts(event_time_parts(text))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.decode import decode_payload, is_json_object, payload_text
-from clickflow.functions.event_time import parse_event_time as parse_time_text
+from clickflow.functions.event_time import event_time_from_parts, event_time_parts
 from clickflow.schema import EVENT_FIELDS
 
 
@@ -28,12 +28,19 @@ def _decoded(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _with_parsed_time(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Replace the event-time text by its parsed value, once per row (same Generate trick)."""
+    """Replace the event-time text by its parsed value (same Generate boundary, twice).
+
+    The first step matches the regular expression once and keeps its parts as a
+    column; the second assembles and parses the timestamp from that column.
+    """
+    names = [*keep, *EVENT_FIELDS]
+    with_parts = decoded.select(
+        F.inline(F.array(F.struct(*[F.col(n) for n in names], event_time_parts(F.col("timestamp")).alias("_ts_parts"))))
+    )
     fields = [
-        (parse_time_text(F.col(name)) if name == "timestamp" else F.col(name)).alias(name)
-        for name in [*keep, *EVENT_FIELDS]
+        (event_time_from_parts(F.col("_ts_parts")) if n == "timestamp" else F.col(n)).alias(n) for n in names
     ]
-    return decoded.select(F.inline(F.array(F.struct(*fields))))
+    return with_parts.select(F.inline(F.array(F.struct(*fields))))
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -112,20 +112,16 @@ def approx_top_products(views: DataFrame, n: int = 5, max_items_tracked: int = 1
 
     Each task builds a sketch of at most ``max_items_tracked`` counters and the
     sketches are merged, so memory does not grow with the number of products. The
-    count error is at most about 3.5 / ``max_items_tracked`` of all views. Null
-    product ids are not sketched but counted exactly, so a null may still rank.
+    count error is at most about 3.5 / ``max_items_tracked`` of all views. The
+    sketch counts a null product id as an item of its own, so a null may rank.
     """
     sketch = views.agg(
         F.expr(f"approx_top_k(product_id, {int(n)}, {int(max_items_tracked)})").alias("top"),
-        F.count_if(F.col("product_id").isNull()).alias("null_views"),
     )
     sketched = sketch.select(F.explode("top").alias("t")).select(
         F.col("t.item").cast("string").alias("product_id"), F.col("t.count").cast("long").alias("views_count")
     )
-    nulls = sketch.where(F.col("null_views") > 0).select(
-        F.lit(None).cast("string").alias("product_id"), F.col("null_views").alias("views_count")
-    )
-    return rank_rows(sketched.unionByName(nulls), n)
+    return rank_rows(sketched, n)
 
 
 LAG_QUANTILES = [0.5, 0.9, 0.99, 0.999]
