@@ -27,9 +27,9 @@ SAME_RESULT = {
     "stream_category_views_changelog": "views_by_category",
     "stream_top_products_snapshot": "top_products",
     "stream_cart_conversions": "cart_conversions",
-    "typed_event_archive": "archive_rows",
-    "read_archive_dates": "archive_rows",
-    "compact_archive_partitions": "archive_rows",
+    "typed_event_archive": "stored_archive_rows",
+    "read_archive_dates": "stored_archive_rows",
+    "compact_archive_partitions": "stored_archive_rows",
     "upsert_sales_current": "serve_sales_series",
     "upsert_ticket_current": "serve_avg_ticket",
 }
