@@ -13,7 +13,7 @@ from clickflow.operators import metrics as m
 
 from helpers import events_df, naive, ts
 
-# Small event table: ties, null prices, a null category, a minute boundary, a day boundary.
+# Events made up for the tests: ties, null prices, a null category, a minute and a day boundary.
 GOLDEN = [
     ("1", "100", "Tech", "page_view", 100.00, "2024-01-01T10:00:00"),
     ("2", "100", "Tech", "page_view", 100.00, "2024-01-01T10:00:05"),

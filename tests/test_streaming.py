@@ -25,7 +25,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def land_batches(folder: str, batches: list[list[dict]], topic: str = "orders", start_offset: int = 0) -> None:
-    """One Parquet file of records per batch, with increasing modification times."""
+    """One Parquet file of made-up records per batch, with increasing modification times."""
     os.makedirs(folder, exist_ok=True)
     offset = start_offset
     existing = len(os.listdir(folder))
