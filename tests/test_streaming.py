@@ -154,3 +154,15 @@ def test_stream_equals_batch_however_cut(spark, data_root):
     expected = m.views_by_category(ev.filter_views(valid_events(batch.messages(spark, data_dir))))
     as_set = lambda df: Counter((r.category, r.views_count) for r in df.collect())
     assert as_set(streamed) == as_set(expected)
+
+
+def test_stream_join_releases_state_behind_watermark(spark, data_root):
+    from clickflow.sources.messages import land_messages, read_messages
+
+    run = new_run_dir(spark, "join_state")
+    land_messages(read_messages(spark, f"{data_root}/sf0.001/shop_messages.parquet"), f"{run}/in", 4)
+    q = pl.start_cart_conversions(message_stream_from_files(spark, f"{run}/in", 1), f"{run}/out", trigger=AVAILABLE_NOW)
+    q.awaitTermination()
+    ops = [o for p in q.recentProgress for o in (p.get("stateOperators") or [])]
+    assert sum(o["numRowsRemoved"] for o in ops) > 0
+    assert ops[-1]["numRowsTotal"] < max(o["numRowsTotal"] for o in ops)
