@@ -160,6 +160,23 @@ def identify(rows: DataFrame, key: str, text: Column, address: Column, declared:
     return fused.select(key, "lang", "confidence", "declared", "host", accepted.alias("accepted"))
 
 
+def accepted_rows(rows: DataFrame, text: Column, address: Column, declared: Column) -> DataFrame:
+    """``rows`` without those that ``identify`` rejects; the text model is learnt from the rows themselves.
+
+    Rows without a declared language teach nothing but are judged like the rest.
+    If no row declares one, nothing can be told apart and all rows stay.
+    """
+    model = fit_text_model(rows.select(text.alias("text"), declared.alias("lang")))
+    if not model.languages:
+        return rows
+    # Equal texts from the same place share a key and get the same judgement.
+    key = F.xxhash64(text, address, declared)
+    parts = rows.select(key.alias("key"), text.alias("text"), address.alias("address"), declared.alias("lang"))
+    judged = identify(parts, "key", F.col("text"), F.col("address"), F.col("lang"), model)
+    rejected = stored(judged.where(~F.col("accepted")).select("key").distinct(), "rejected-texts")
+    return rows.join(rejected, key == rejected["key"], "left_anti")
+
+
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every page; the text model is learnt from the labelled documents."""
     model = fit_text_model(table(spark, data_dir, "documents").select("text", "lang"))
