@@ -12,10 +12,20 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.common import stored, table
 from clickflow.llm.decontamination import is_contaminated, scan_documents
+from clickflow.llm.language_id import accepted_rows
 from clickflow.llm.line_dedup import drop_repeated_lines
+from clickflow.llm.piece_encoding import default_model, encode_documents
 from clickflow.llm.simhash import near_duplicate_groups
 
 
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Removes documents whose text has no letters or no language that stands out.
+
+    ``lang`` counts as the declared language and ``source`` as the host.
+    """
+    return accepted_rows(docs, F.col("text"), F.col("source"), F.col("lang"))
+
+
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes lines that many documents repeat; ``n_chars`` follows the shorter text."""
     cleaned = drop_repeated_lines(docs).drop("n_lines", "n_dropped")
@@ -23,9 +33,13 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of each near-duplicate group."""
+    """Keeps the document with the smallest ``doc_id`` of each near-duplicate group.
+
+    Rows that share a ``doc_id`` count as one document; rows without one all stay.
+    """
     kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return first.unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,10 +48,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return scanned.where(~is_contaminated()).select(*docs.columns)
 
 
+def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Adds each document's piece ids under merge-dropout, and whether they decode to its text."""
+    return encode_documents(docs, default_model())
+
+
 STAGES = [
+    ("language identification", drop_unknown_languages),
     ("line dedup", drop_lines),
     ("near-duplicate removal", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
+    ("piece encoding", encode_pieces),
 ]
 
 
