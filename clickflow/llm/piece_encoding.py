@@ -165,7 +165,7 @@ class PieceEncoder:
 
     def _learn(self, words: list[str], variant: int, seed: int, dropout: float) -> None:
         """Adds the ids of new ``words`` to the known ones, merging words of similar length together."""
-        key = int(keyed_hash(seed & MASK, variant)) << 32
+        key = int(keyed_hash(0, seed * VARIANTS + variant & MASK)) << 32
         words.sort(key=len)
         start = 0
         while start < len(words):
