@@ -1,6 +1,6 @@
 """Calendar and window arithmetic on UTC instants.
 
-Both functions work on the microsecond count since the epoch, so they give the
+They work on the microsecond count since the epoch, so they give the
 same answer in any session time zone.
 """
 
@@ -13,9 +13,14 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 
 
+def floor_div(value: Column, width: int) -> Column:
+    """``value`` divided by ``width`` and rounded down, in whole numbers throughout."""
+    return F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC (the archive partition value)."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def minute_window_start(ts: Column, minutes: int = 1) -> Column:

@@ -3,7 +3,7 @@
 The payload is read as UTF-8 text and parsed against the fixed payload schema.
 Invalid UTF-8 is turned into null before parsing, because Spark would otherwise
 decode it with replacement characters. JSON that is malformed or not an object
-gives a struct whose fields are all null.
+gives null.
 """
 
 from __future__ import annotations
@@ -28,21 +28,30 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def decode_payload(payload: Column) -> Column:
-    """Struct of the ten payload fields; every field is null for a malformed payload."""
-    return F.from_json(payload_text(payload), PAYLOAD_SCHEMA, JSON_OPTIONS)
+def _parse_object(text: Column, schema: str) -> Column:
+    """The JSON object that ``text`` consists of, or null if it is anything else.
+
+    The parser stops at the end of an object and ignores what follows. So the text
+    is parsed as the only element of an array, with a field behind it that is
+    reached only if nothing else stands there.
+    """
+    wrapped = F.concat(F.lit('{"v":['), text, F.lit('],"end":1}'))
+    parsed = F.from_json(wrapped, f"v ARRAY<{schema}>, end INT", JSON_OPTIONS)
+    # A lambda's argument is evaluated once, so the text is parsed once.
+    whole = lambda p: F.when((F.size(p["v"]) == 1) & p["end"].isNotNull(), p["v"][0])
+    return F.transform(F.array(parsed), whole)[0]
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object under the same strict options.
+def decode_payload(payload: Column) -> Column:
+    """Struct of the ten payload fields; null for a malformed payload.
 
-    The probe schema has one string field, so no field can fail to convert and
-    the corrupt-record column is set only for invalid JSON or a non-object. Used
-    to explain rejected messages, so it runs on rejected rows only.
+    A price too large for a double is null, as JSON cannot write infinity.
     """
-    probe = F.from_json(
-        text,
-        "_probe STRING, _corrupt STRING",
-        dict(JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt"),
-    )
-    return probe.isNotNull() & probe.getField("_corrupt").isNull()
+    event = _parse_object(payload_text(payload), PAYLOAD_SCHEMA.simpleString())
+    finite = lambda e: e.withField("price", F.when(F.abs(e["price"]) < float("inf"), e["price"]))
+    return F.transform(F.array(event), finite)[0]
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text parses as a JSON object under the same strict options."""
+    return _parse_object(text, "STRUCT<_probe: STRING>").isNotNull()

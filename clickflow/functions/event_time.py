@@ -25,16 +25,14 @@ EVENT_TIME_PATTERN = (
 
 CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
-# Separator of the parts; a control character that event times never contain.
+# Separator of the parts; text that holds this control character is no event time.
 _SEP = "\u0001"
 
 
 def event_time_parts(text: Column) -> Column:
-    """The accepted text split into [date, hh:mm, ss, fraction, offset]; other sizes mean rejected."""
-    return F.split(
-        F.regexp_replace(text, EVENT_TIME_PATTERN, _SEP.join(f"${i}" for i in range(1, 6))),
-        _SEP,
-    )
+    """The accepted text split into [date, hh:mm, ss, fraction, offset]; null or other sizes mean rejected."""
+    parts = F.regexp_replace(text, EVENT_TIME_PATTERN, _SEP.join(f"${i}" for i in range(1, 6)))
+    return F.when(~text.contains(_SEP), F.split(parts, _SEP))
 
 
 def event_time_from_parts(parts: Column) -> Column:

@@ -32,16 +32,13 @@ def committed_rows(log: DataFrame, commits: DataFrame, sink: str) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the values of the row with the greatest ``batch_id``.
+    """Per key, the values of the row with the greatest ``batch_id``; rows of one batch with equal keys are copies.
 
     ``max_by`` is an ordinary aggregate, so each task reduces its rows per key before
     the shuffle; a key present in thousands of batches costs one row per task.
     A null key is a key of its own, as in any ``groupBy``.
     """
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return rows.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
 def serve_latest(

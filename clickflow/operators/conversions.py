@@ -20,12 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.functions.dates import floor_div
+
 DEFAULT_HORIZON_MINUTES = 20
 DEFAULT_JOIN_WATERMARK = "30 minutes"
 
 
 def _bucket(ts: Column, horizon_micros: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(horizon_micros)).cast("long")
+    return floor_div(F.unix_micros(ts), horizon_micros)
 
 
 def _pairs(

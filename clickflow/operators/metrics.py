@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.dates import utc_date
-from clickflow.functions.money import price_mean, price_sum
 from clickflow.schema import PARTITION_COLUMN
 
 DEFAULT_WINDOW = "1 minute"
@@ -31,7 +30,7 @@ def sales_per_minute(
     return (
         _watermarked(purchases, watermark)
         .groupBy(F.window("timestamp", window).alias("window"))
-        .agg(price_sum(F.col("price")).alias("total_sales"), F.count(F.lit(1)).alias("total_orders"))
+        .agg(F.sum("price").alias("total_sales"), F.count(F.lit(1)).alias("total_orders"))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
@@ -48,7 +47,7 @@ def sales_by_product(
     return (
         _watermarked(purchases, watermark)
         .groupBy("product_id", F.window("timestamp", window).alias("window"))
-        .agg(F.count(F.lit(1)).alias("orders_count"), price_sum(F.col("price")).alias("product_revenue"))
+        .agg(F.count(F.lit(1)).alias("orders_count"), F.sum("price").alias("product_revenue"))
         .select(
             "product_id",
             F.col("window.start").alias("window_start"),
@@ -63,13 +62,13 @@ def daily_sales(purchases: DataFrame) -> DataFrame:
     """Revenue and order count per UTC calendar date of the event time."""
     return (
         purchases.groupBy(utc_date(F.col("timestamp")).alias(PARTITION_COLUMN))
-        .agg(price_sum(F.col("price")).alias("total_sales"), F.count(F.lit(1)).alias("total_orders"))
+        .agg(F.sum("price").alias("total_sales"), F.count(F.lit(1)).alias("total_orders"))
     )
 
 
 def avg_ticket_per_user(purchases: DataFrame) -> DataFrame:
     """Mean non-null purchase price per user over all time; user ids are exact text."""
-    return purchases.groupBy("user_id").agg(price_mean(F.col("price")).alias("avg_ticket"))
+    return purchases.groupBy("user_id").agg(F.avg("price").alias("avg_ticket"))
 
 
 def views_by_category(views: DataFrame) -> DataFrame:

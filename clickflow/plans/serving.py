@@ -15,20 +15,28 @@ from pyspark.sql import functions as F
 from clickflow.operators import changelog as cl
 from clickflow.schema import SINK_TABLES
 from clickflow.session import ensure_utc, new_run_dir
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_commits, read_table
 
 SALES_KEYS = (["window_start", "window_end"], ["total_sales", "total_orders"])
 TICKET_KEYS = (["user_id"], ["avg_ticket"])
 CATEGORY_KEYS = (["category"], ["views_count"])
 
 
+LOG_SCHEMAS = {
+    "sales_minute_log": "batch_id long, window_start timestamp, window_end timestamp, total_sales double, total_orders long",
+    "ticket_log": "batch_id long, user_id string, avg_ticket double",
+    "category_view_log": "batch_id long, category string, views_count long",
+    "top_views_snap": "batch_id long, product_id string, views_count long",
+}
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, f"{data_dir}/{name}.parquet")
+    return read_table(spark, f"{data_dir}/{name}.parquet", LOG_SCHEMAS[name])
 
 
 def _commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, data_dir, "sink_commits")
+    return read_commits(spark, f"{data_dir}/sink_commits.parquet")
 
 
 def _logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -101,8 +109,8 @@ class CurrentTable:
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
-    def versions(self) -> list[int]:
-        """Complete versions (those with a ``_SUCCESS`` marker), oldest first."""
+    def versions(self, finished: bool = True) -> list[int]:
+        """Versions with a ``_SUCCESS`` marker, or all that were begun, oldest first."""
         fs, hpath, jvm = self._fs()
         if not fs.exists(hpath):
             return []
@@ -110,7 +118,7 @@ class CurrentTable:
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("version="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                if not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                     found.append(int(name.split("=", 1)[1]))
         return sorted(found)
 
@@ -128,8 +136,8 @@ class CurrentTable:
         if current is not None:
             rows = current.select("batch_id", *self.keys, *self.values).unionByName(rows)
         merged = cl.latest_per_key(rows, self.keys, ["batch_id", *self.values])
-        versions = self.versions()
-        version = versions[-1] + 1 if versions else 0
+        # A merge that broke off leaves an unfinished folder; its number is not used again.
+        version = max(self.versions(finished=False), default=-1) + 1
         merged.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
         return version
 

@@ -1,14 +1,14 @@
 """Streaming jobs run over stored broker records.
 
-Each job lands ``shop_messages`` as a few Parquet files in a fresh run folder
-under the shared work root, reads them as a file stream, runs the streaming
+Each job lands ``shop_messages`` as Parquet files, one per shuffle partition, in a
+fresh run folder under the shared work root, reads them as a file stream, runs the streaming
 pipeline with an ``availableNow`` trigger until every file is processed, and
 returns a batch read of what the pipeline stored. The same pipelines run
 unchanged on a Kafka stream (:func:`clickflow.sources.message_stream_from_kafka`).
 
 Jobs whose result depends on a watermark read all files in one micro-batch,
-where nothing is late. Jobs with all-time state read one file per micro-batch,
-so the stored changelog is built over several batches.
+where nothing is late. Jobs with all-time state read a quarter of the files per
+micro-batch, so the stored changelog is built over several batches.
 """
 
 from __future__ import annotations
@@ -28,11 +28,20 @@ from clickflow.streaming import pipelines as pl
 from clickflow.streaming import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
-LANDED_FILES = 4
+MICRO_BATCHES = 4
 
 
-def _land(spark: SparkSession, data_dir: str, run: str, files: int = LANDED_FILES) -> str:
-    return land_messages(messages(spark, data_dir), f"{run}/landing", files)
+def _landed_files(spark: SparkSession) -> int:
+    return max(MICRO_BATCHES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _land(spark: SparkSession, data_dir: str, run: str) -> str:
+    return land_messages(messages(spark, data_dir), f"{run}/landing", _landed_files(spark))
+
+
+def _in_batches(spark: SparkSession, landing: str, topics: list[str] | None = None) -> DataFrame:
+    """The landed records as a stream of a few micro-batches, each read by many tasks."""
+    return message_stream_from_files(spark, landing, -(-_landed_files(spark) // MICRO_BATCHES), topics)
 
 
 def _run(queries) -> None:
@@ -44,18 +53,16 @@ def _serve(spark: SparkSession, run: str, sink: str, keys, values) -> DataFrame:
     return cl.serve_latest(log, read_commits(spark, pl.commits_path(f"{run}/out")), sink, keys, values)
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed record files read as a stream, decoded, validated and stored exactly once."""
     run = new_run_dir(spark, "stream_ingest_files")
     landing = _land(spark, data_dir, run)
-    events = valid_events(message_stream_from_files(spark, landing, max_files_per_trigger))
+    events = valid_events(_in_batches(spark, landing))
     _run(sinks.start_append_table(events, f"{run}/events", f"{run}/_checkpoints/events", AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/events").select(*EVENT_FIELDS)
 
 
-def stream_ingest_events(
-    spark: SparkSession, data_dir: str, topics=tuple(SHOP_TOPICS), max_files_per_trigger: int = 1
-) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, data_dir: str, topics=tuple(SHOP_TOPICS)) -> DataFrame:
     """Records of the three shop topics as a stream from the earliest record, validated and stored.
 
     Uses the landed-file form of the topics; with a broker, pass
@@ -64,7 +71,7 @@ def stream_ingest_events(
     """
     run = new_run_dir(spark, "stream_ingest_events")
     landing = _land(spark, data_dir, run)
-    records = message_stream_from_files(spark, landing, max_files_per_trigger, topics=list(topics))
+    records = _in_batches(spark, landing, list(topics))
     events = valid_events(records)
     _run(sinks.start_append_table(events, f"{run}/events", f"{run}/_checkpoints/events", AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/events").select(*EVENT_FIELDS)
@@ -75,7 +82,7 @@ def typed_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "typed_event_archive")
     landing = _land(spark, data_dir, run)
     out = f"{run}/out"
-    _run(pl.start_typed_archive(message_stream_from_files(spark, landing, 1), out, AVAILABLE_NOW))
+    _run(pl.start_typed_archive(_in_batches(spark, landing), out, AVAILABLE_NOW))
     parts = [
         spark.read.schema(ARCHIVE_SCHEMA)
         .parquet(pl.archive_path(out, a))
@@ -112,7 +119,7 @@ def stream_avg_ticket_changelog(spark: SparkSession, data_dir: str) -> DataFrame
     """Average ticket per user maintained over several micro-batches; served current values."""
     run = new_run_dir(spark, "stream_avg_ticket_changelog")
     landing = _land(spark, data_dir, run)
-    _run(pl.start_avg_ticket_changelog(message_stream_from_files(spark, landing, 1), f"{run}/out", AVAILABLE_NOW))
+    _run(pl.start_avg_ticket_changelog(_in_batches(spark, landing), f"{run}/out", AVAILABLE_NOW))
     return _serve(spark, run, pl.TICKET_SINK, ["user_id"], ["avg_ticket"])
 
 
@@ -120,7 +127,7 @@ def stream_category_views_changelog(spark: SparkSession, data_dir: str) -> DataF
     """Views per category maintained over several micro-batches; served current values."""
     run = new_run_dir(spark, "stream_category_views_changelog")
     landing = _land(spark, data_dir, run)
-    _run(pl.start_category_views_changelog(message_stream_from_files(spark, landing, 1), f"{run}/out", AVAILABLE_NOW))
+    _run(pl.start_category_views_changelog(_in_batches(spark, landing), f"{run}/out", AVAILABLE_NOW))
     return _serve(spark, run, pl.CATEGORY_SINK, ["category"], ["views_count"])
 
 
@@ -129,7 +136,7 @@ def stream_top_products_snapshot(spark: SparkSession, data_dir: str, n: int = 5)
     run = new_run_dir(spark, "stream_top_products_snapshot")
     landing = _land(spark, data_dir, run)
     out = f"{run}/out"
-    _run(pl.start_top_products_snapshot(message_stream_from_files(spark, landing, 1), out, n, AVAILABLE_NOW))
+    _run(pl.start_top_products_snapshot(_in_batches(spark, landing), out, n, AVAILABLE_NOW))
     snaps = read_table(spark, f"{out}/{pl.TOP_SINK}")
     return cl.serve_snapshot(snaps, read_commits(spark, pl.commits_path(out)), pl.TOP_SINK)
 
@@ -153,7 +160,10 @@ def console_sales_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _land(spark, data_dir, run)
     out = f"{run}/out"
     console = pl.start_console_sales_monitor(
-        message_stream_from_files(spark, landing, None), query_name="sales_per_minute_console", trigger=AVAILABLE_NOW
+        message_stream_from_files(spark, landing, None),
+        query_name="sales_per_minute_console",
+        trigger=AVAILABLE_NOW,
+        checkpoint=pl.checkpoint_path(out, "console"),
     )
     stored = pl.start_sales_changelog(message_stream_from_files(spark, landing, None), out, trigger=AVAILABLE_NOW)
     _run([console, stored])
@@ -179,12 +189,12 @@ def resume_ticket_changelog(spark: SparkSession, data_dir: str, fail_batch: int
             raise InjectedFailure(f"stopped after writing batch {batch_id}, before its commit")
 
     first = pl.start_avg_ticket_changelog(
-        message_stream_from_files(spark, landing, 1), out, AVAILABLE_NOW, after_write=crash
+        _in_batches(spark, landing), out, AVAILABLE_NOW, after_write=crash
     )
     try:
         first.awaitTermination()
     except Exception as exc:
         if "InjectedFailure" not in str(exc) and "stopped after writing batch" not in str(exc):
             raise
-    _run(pl.start_avg_ticket_changelog(message_stream_from_files(spark, landing, 1), out, AVAILABLE_NOW))
+    _run(pl.start_avg_ticket_changelog(_in_batches(spark, landing), out, AVAILABLE_NOW))
     return _serve(spark, run, pl.TICKET_SINK, ["user_id"], ["avg_ticket"])

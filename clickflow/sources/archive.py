@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.schema import ARCHIVES, EVENT_FIELDS, EVENT_SCHEMA, PARTITION_COLUMN
+from clickflow.sources.tables import read_or_empty
 
 ARCHIVE_SCHEMA = T.StructType(
     list(EVENT_SCHEMA.fields) + [T.StructField(PARTITION_COLUMN, T.DateType(), True)]
@@ -46,8 +47,9 @@ def date_range_filter(from_date: DateLike, to_date: DateLike, column: str = PART
 def read_archive_table(
     spark: SparkSession, root: str, archive: str, from_date: DateLike = None, to_date: DateLike = None
 ) -> DataFrame:
-    """One archive's rows with fecha in the range, with their stored schema."""
-    table = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/archive={archive}")
+    """One archive's rows with fecha in the range; none if nothing was archived yet."""
+    stored = read_or_empty(spark, f"{root}/archive={archive}", ARCHIVE_SCHEMA)
+    table = stored.select(*[F.col(f.name).cast(f.dataType) for f in ARCHIVE_SCHEMA])
     return table.where(date_range_filter(from_date, to_date))
 
 

@@ -15,20 +15,15 @@ from pyspark.sql import functions as F
 from clickflow.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, SHOP_TOPICS
 
 
-def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Broker records stored as Parquet; only the five record columns are read.
+def read_messages(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
+    """Broker records stored as Parquet; of the five record columns, only those in use are read.
 
     Decoding JSON is the costliest step of every job and runs in the scan's tasks.
-    A large table yields one task per split, but a few unsplittable files (one
-    row group each) would leave most cores idle; in that case the records are
-    hash-spread by their coordinates over ``min_partitions`` tasks (default: the
-    cluster's parallelism). Copies of a record share coordinates and stay together.
+    Where a table consists of a few files that cannot be split, ``spread`` deals
+    the records to that many tasks first, at the price of a shuffle.
     """
     records = spark.read.parquet(path).select(*MESSAGE_COLUMNS)
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < wanted:
-        records = records.repartition(wanted, "topic", "kafka_partition", "kafka_offset")
-    return records
+    return records.repartition(spread, "topic", "kafka_partition", "kafka_offset") if spread else records
 
 
 def message_stream_from_files(
@@ -85,8 +80,8 @@ def land_messages(messages: DataFrame, folder: str, files: int) -> str:
     """Write records as ``files`` Parquet files, each a contiguous slice of broker time.
 
     This is how a file stream is fed from a stored table (a replay or backfill
-    through the streaming jobs): with one file per micro-batch, batches arrive in
-    broker-time order.
+    through the streaming jobs). Tasks finish in any order, so the stream may read
+    the slices in any order too; a job with a watermark should read them at once.
     """
     (
         messages.select(*MESSAGE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,9 +16,22 @@ COMMITS_SCHEMA = T.StructType(
 )
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored Parquet table, with ``batch_id`` as a bigint when present."""
-    df = spark.read.parquet(path)
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored Parquet table, or no rows of ``schema`` if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """A stored Parquet table, with ``batch_id`` as a bigint when present.
+
+    With ``schema``, a table that does not exist has no rows.
+    """
+    df = read_or_empty(spark, path, schema) if schema else spark.read.parquet(path)
     if "batch_id" in df.columns:
         df = df.withColumn("batch_id", F.col("batch_id").cast("long"))
     return df
@@ -25,12 +39,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_commits(spark: SparkSession, path: str) -> DataFrame:
     """Commit markers (sink, batch_id, committed_at); an absent folder means no commits."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:  # a sink that never committed has no marker folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], COMMITS_SCHEMA)
-        raise
+    df = read_or_empty(spark, path, COMMITS_SCHEMA)
     return df.select(
         F.col("sink").cast("string"), F.col("batch_id").cast("long"), F.col("committed_at").cast("timestamp")
     )

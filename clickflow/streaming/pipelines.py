@@ -157,11 +157,12 @@ def start_console_sales_monitor(
     query_name: str = "sales_per_minute_console",
     watermark: str = m.DEFAULT_SALES_WATERMARK,
     trigger: dict | None = None,
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Print the sales-per-minute updates of every micro-batch to the console (opt-in)."""
     purchases = ev.filter_purchases(valid_events(records))
     agg = m.sales_per_minute(purchases, watermark=watermark)
-    return sinks.start_console(agg, query_name, "update", trigger)
+    return sinks.start_console(agg, query_name, "update", trigger, checkpoint)
 
 
 def start_all(
@@ -171,7 +172,7 @@ def start_all(
     console: bool = False,
     top_n: int = 5,
 ) -> list[StreamingQuery]:
-    """Start every stored output (archives, three changelogs, top-N snapshot) and optionally the console.
+    """Start every stored output (archives, changelogs, top-N snapshot, conversions) and optionally the console.
 
     ``records_factory`` builds a fresh record stream per query. Wait with
     :func:`await_all`, which stops the others and raises as soon as one fails.
@@ -181,16 +182,22 @@ def start_all(
     queries.append(start_avg_ticket_changelog(records_factory(), root, trigger=trigger))
     queries.append(start_category_views_changelog(records_factory(), root, trigger=trigger))
     queries.append(start_top_products_snapshot(records_factory(), root, top_n, trigger=trigger))
+    queries.append(start_sales_by_product_changelog(records_factory(), root, trigger=trigger))
+    queries.append(start_cart_conversions(records_factory(), root, trigger=trigger))
     if console:
-        queries.append(start_console_sales_monitor(records_factory(), trigger=trigger))
+        monitor = start_console_sales_monitor(
+            records_factory(), trigger=trigger, checkpoint=checkpoint_path(root, "console")
+        )
+        queries.append(monitor)
     return queries
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; if one fails, stop the rest and raise its error."""
     try:
-        for q in queries:
-            q.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [q for q in running if not q.awaitTermination(1)]
     except Exception:
         for q in queries:
             if q.isActive:

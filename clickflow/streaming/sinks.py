@@ -26,6 +26,8 @@ from clickflow.schema import PARTITION_COLUMN
 from clickflow.sources.tables import COMMITS_SCHEMA
 
 Trigger = dict
+# The console sink has no setting for "all"; this is the largest number it takes.
+ALL_ROWS = 2**31 - 1
 
 
 def _apply_trigger(writer, trigger: Trigger | None):
@@ -161,7 +163,7 @@ def start_console(
     query_name: str,
     output_mode: str = "update",
     trigger: Trigger | None = None,
-    num_rows: int = 1_000_000,
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Print every micro-batch's changed rows, untruncated, under a query name.
 
@@ -172,8 +174,10 @@ def start_console(
         aggregate.writeStream.format("console")
         .outputMode(output_mode)
         .option("truncate", False)
-        .option("numRows", num_rows)
+        .option("numRows", ALL_ROWS)
         .queryName(query_name)
     )
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
     return _apply_trigger(writer, trigger).start()
 
