@@ -29,7 +29,7 @@ def test_top_products_is_a_top_k(spark, sf001):
 
 def test_aggregates_are_partial_before_shuffle(spark, sf001):
     plan = physical(batch.avg_ticket_per_user(spark, sf001))
-    assert "partial_sum" in plan and "partial_count" in plan
+    assert "partial_avg" in plan
 
 
 def test_no_python_and_no_nested_loops(spark, sf001):
