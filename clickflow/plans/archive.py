@@ -7,7 +7,7 @@ The batch writer lays the three archives out as the streaming archive does,
 Library operations:
 
 - :func:`write_archives` / :func:`backfill_archives` — write, or replace only the
-  dates of a range (dynamic partition overwrite, so a rerun leaves the same table).
+  dates of a range (a rerun leaves the same table).
 - :func:`compact_archives` — rewrite each date partition into fewer files.
 - :func:`replay_to_topics` / :func:`publish_to_topics` — encode events to the wire
   format and write them to per-topic folders (or a broker).
@@ -18,6 +18,9 @@ records in a fresh run folder and apply one operation to it.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,16 @@ from clickflow.operators.ingest import valid_events
 from clickflow.plans.batch import messages
 from clickflow.schema import ARCHIVE_TOPICS, ARCHIVE_TYPES, ARCHIVES, PARTITION_COLUMN
 from clickflow.session import new_run_dir
-from clickflow.sources.archive import ARCHIVE_COLUMNS, DateLike, date_range_filter, read_archive
+from clickflow.sources.archive import (
+    ARCHIVE_COLUMNS,
+    BACKFILL_SCHEMA,
+    DateLike,
+    as_date,
+    backfill_log,
+    backfill_path,
+    date_range_filter,
+    read_archive,
+)
 from clickflow.functions.wire import encode_payload
 
 # Rows per file that compaction aims at (about 64 MB of typical events).
@@ -50,7 +62,7 @@ def archive_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def write_archives(rows: DataFrame, root: str, mode: str = "errorifexists") -> None:
+def write_archives(rows: DataFrame, root: str) -> None:
     """Write archive rows under ``root`` partitioned by archive and fecha, in one pass.
 
     The ``rebalance`` hint lets adaptive execution cluster rows by (archive, fecha)
@@ -59,22 +71,26 @@ def write_archives(rows: DataFrame, root: str, mode: str = "errorifexists") -> N
     """
     (
         rows.hint("rebalance", "archive", PARTITION_COLUMN)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy("archive", PARTITION_COLUMN)
         .parquet(root)
     )
 
 
 def backfill_archives(events: DataFrame, root: str, from_date: DateLike, to_date: DateLike) -> DataFrame:
-    """Recompute the archive rows with fecha in the range and replace exactly those partitions.
+    """Recompute the archive rows with fecha in the range and replace exactly those dates.
 
-    Dynamic partition overwrite replaces only the (archive, fecha) folders present
-    in the new rows; every other partition is untouched, and a rerun writes the
-    same files again. Returns the new rows.
+    Dates in the range without new rows become empty, other dates stay as they
+    are, and a rerun leaves the same table. This also works on archives that a
+    stream writes. An interrupted backfill changes nothing. Returns the new rows.
     """
+    spark = events.sparkSession
+    started = dt.datetime.now(dt.timezone.utc)
+    folder = uuid.uuid4().hex
     rows = archive_rows(events).where(date_range_filter(from_date, to_date))
-    write_archives(rows, root, mode="overwrite")
+    write_archives(rows, backfill_path(root, folder))
+    entry = spark.createDataFrame([(folder, as_date(from_date), as_date(to_date), started)], BACKFILL_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(backfill_log(root))
     return rows
 
 
@@ -205,17 +221,10 @@ def archive_sales_per_minute(
 def backfill_archive_dates(
     spark: SparkSession, data_dir: str, from_date: DateLike = "2026-03-10", to_date: DateLike = "2026-03-12"
 ) -> DataFrame:
-    """Rebuild the archive dates of a range from the raw records, twice; returns the range's rows.
-
-    The archive is first written in full, then the range is backfilled twice; the
-    second run must leave the same table, and partitions outside the range keep
-    their first-written rows.
-    """
+    """Rebuild the archive dates of a range from the raw records; returns the range's rows as stored."""
     run = new_run_dir(spark, "backfill_archive_dates")
     root = _build_archive(spark, data_dir, run)
-    events = valid_events(messages(spark, data_dir))
-    backfill_archives(events, root, from_date, to_date)
-    backfill_archives(events, root, from_date, to_date)
+    backfill_archives(valid_events(messages(spark, data_dir)), root, from_date, to_date)
     return read_archive(spark, root, ARCHIVES, from_date, to_date)
 
 

@@ -14,6 +14,8 @@ from clickflow.plans import batch
 from clickflow.schema import EVENT_FIELDS
 from clickflow.session import new_run_dir
 from clickflow.sources.archive import read_archive
+from clickflow.sources.messages import message_stream_from_files
+from clickflow.streaming import pipelines as pl
 
 from helpers import naive
 
@@ -59,6 +61,36 @@ def test_backfill_replaces_only_its_dates_and_is_idempotent(spark, events):
     assert outside_after == outside_before
 
 
+def test_backfill_of_a_streamed_archive_empties_dates_and_keeps_later_rows(spark, data_root):
+    run = new_run_dir(spark, "backfill-streamed")
+    root, cols = f"{run}/out", ["archive", *EVENT_FIELDS, "fecha"]
+    records = batch.messages(spark, f"{data_root}/sf0.001")
+
+    def stream():
+        pl.await_all(pl.start_typed_archive(message_stream_from_files(spark, f"{run}/landing", None), root, {"availableNow": True}))
+
+    records.write.parquet(f"{run}/landing")
+    stream()
+    rows = ar.archive_rows(valid_events(records))
+    inside = F.col("fecha").between("2026-03-10", "2026-03-12")
+    assert multiset(read_archive(spark, root), cols) == multiset(rows, cols)
+
+    # 11 March has lost all of its events.
+    fewer = valid_events(records).where(F.to_date("timestamp") != "2026-03-11")
+    expected = multiset(rows.where(F.col("fecha") != "2026-03-11"), cols)
+    for _ in range(2):
+        ar.backfill_archives(fewer, root, "2026-03-10", "2026-03-12")
+        assert multiset(read_archive(spark, root), cols) == expected
+
+    # What the stream appends afterwards is added, on backfilled dates too.
+    more = records.where("topic = 'orders'")
+    more.write.mode("append").parquet(f"{run}/landing")
+    stream()
+    added = ar.archive_rows(valid_events(more))
+    assert added.where(inside).count() > 0
+    assert multiset(read_archive(spark, root), cols) == expected + multiset(added, cols)
+
+
 def test_compaction_keeps_rows_and_cuts_files(spark, events):
     run = new_run_dir(spark, "compact")
     rows = ar.archive_rows(events)
