@@ -114,15 +114,22 @@ def with_start(counts: DataFrame, size: Column) -> DataFrame:
     return local.join(files, "file").withColumn("start", F.col("base") + F.col("local"))
 
 
-def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Position, length and checksum of every document in newly written token files."""
-    path = new_run_dir(spark, "token-files")
-    write_token_files(table(spark, data_dir, "documents"), path, vocabulary or default_vocabulary())
+def token_positions(spark: SparkSession, path: str) -> DataFrame:
+    """Position, length and checksum of every document in the token files under ``path``."""
+    # The scan names each row's file: a task reads several files, and input_file_name() gives
+    # the one being read when it is called, which beside a Python function is often a later one.
     counts = read_token_files(spark, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _crc32("ids").alias("ids_crc32"),
-        F.input_file_name().alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("row"),
     )
     return with_start(counts, F.col("n_tokens")).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Position, length and checksum of every document in newly written token files."""
+    path = new_run_dir(spark, "token-files")
+    write_token_files(table(spark, data_dir, "documents"), path, vocabulary or default_vocabulary())
+    return token_positions(spark, path)

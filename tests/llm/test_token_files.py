@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clickflow.llm.token_files import default_vocabulary, document_tokens, read_token_files, write_token_files
+from clickflow.llm.token_files import (
+    default_vocabulary,
+    document_tokens,
+    read_token_files,
+    token_positions,
+    write_token_files,
+)
 from clickflow.session import new_run_dir
 
 
@@ -25,6 +31,32 @@ def test_stored_documents_match_the_tokenizer(spark, data_root, size):
     assert sorted(map(tuple, document_tokens(spark, f"{data_root}/{size}").collect())) == list(plain(rows))
 
 
+def test_positions_hold_where_a_task_reads_several_files(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": "2",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        path = new_run_dir(spark, "tokens")
+        # Long and short files alternate, so that neither task reads neighbouring ones only.
+        docs = spark.range(6_000).selectExpr("id as doc_id", "if(id div 500 % 2 = 0, sha2(string(id), 256), 'It is') as text")
+        write_token_files(docs, path, default_vocabulary())
+        stored = read_token_files(spark, path)
+        assert len(stored.inputFiles()) >= 10 and stored.rdd.getNumPartitions() <= 3
+        rows = sorted(token_positions(spark, path).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    sizes = [r["n_tokens"] for r in rows]
+    assert [r["doc_id"] for r in rows] == list(range(6_000))
+    assert [r["start"] for r in rows] == [0, *np.cumsum(sizes)[:-1].tolist()]
+
+
 def test_odd_texts_round_trip_and_filters_reach_the_files(spark):
     texts = ["It's  A B c <|endoftext|> É", "", None, " \n ", "x" * 50_000, "\U0001f600\x00 ok", "It's"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
