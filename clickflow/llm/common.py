@@ -36,3 +36,18 @@ def bounded_sample(df: DataFrame, key: str | Column, rows: int) -> DataFrame:
         return df
     column = F.col(key) if isinstance(key, str) else key
     return df.where(F.pmod(F.xxhash64(column), F.lit(_HASH_RANGE)) < int(rows / total * _HASH_RANGE))
+
+
+def sample_of_each(df: DataFrame, group: str, key: str, rows: int, least: int) -> DataFrame:
+    """Distinct (``group``, ``key``) pairs of ``df``, with some of every group.
+
+    About ``rows`` pairs are shared equally among the groups, but each group has
+    about ``least`` at the fewest, or all of its own if it has no more.
+    """
+    pairs = df.select(group, key)
+    sizes = pairs.groupBy(group).agg(F.count_distinct(F.xxhash64(key))).collect()
+    if not sizes:
+        return pairs
+    share = max(least, rows // len(sizes))
+    limits = [x for name, n in sizes for x in (F.lit(name), F.lit(int(min(1, share / n) * _HASH_RANGE)).cast("long"))]
+    return pairs.where(F.pmod(F.xxhash64(key), F.lit(_HASH_RANGE)) < F.create_map(*limits)[F.col(group)]).distinct()

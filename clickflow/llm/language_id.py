@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import bounded_sample, stored, table
+from clickflow.llm.common import sample_of_each, stored, table
 from clickflow.llm.url_filter import ADDRESS
 
 BUCKETS = 1 << 16
-# The text model is fitted on at most about this many labelled texts.
+# The text model is fitted on about this many distinct labelled texts, shared equally among all languages.
 TRAINING_ROWS = 4_000
+# With many languages, each still has this many texts, or all that it has.
+LEAST_TEXTS = 200
 # Neighbouring trigrams overlap, so that a text counts as no more than this many independent ones.
 EVIDENCE_CAP = 60
 PRIOR_ROWS = 10.0
@@ -66,10 +68,10 @@ class TextModel:
 
 
 def fit_text_model(labelled: DataFrame, rows: int = TRAINING_ROWS) -> TextModel:
-    """Counts trigrams by language over a bounded sample of ``labelled`` (text, lang)."""
+    """Counts trigrams over a sample of the texts of every language in ``labelled`` (text, lang)."""
     known = labelled.where("text is not null and trim(lang) <> ''").select(F.col("text").cast("binary").alias("text"), "lang")
     counts: dict[str, np.ndarray] = {}
-    for text, lang in bounded_sample(known, "text", rows).toPandas().itertuples(index=False):
+    for lang, text in sample_of_each(known, "lang", "text", rows, LEAST_TEXTS).toPandas().itertuples(index=False):
         counts.setdefault(lang, np.full(BUCKETS, 0.5))
         counts[lang] += np.bincount(trigrams(text), minlength=BUCKETS)
     languages = sorted(counts)
@@ -116,13 +118,13 @@ def fuse(evidence: DataFrame, languages: list[str]) -> DataFrame:
     for key, name in (("suffix", "s"), ("host", "h"), ("declared", "d")):
         rows = rows.join(shares(key, name), key, "left")
 
-    add = lambda name: sum((F.col(f"{name}{i}") for i in number), F.lit(0.0))
+    rows = rows.withColumns({f"{name}_all": sum((F.col(f"{name}{i}") for i in number), F.lit(0.0)) for name in "shd"})
     weights = []
     for i, share in enumerate(overall):
-        by_suffix = (F.col(f"s{i}") + PRIOR_ROWS * share / n_rows) / (add("s") + PRIOR_ROWS)
+        by_suffix = (F.col(f"s{i}") + PRIOR_ROWS * share / n_rows) / (F.col("s_all") + PRIOR_ROWS)
         others = F.greatest(F.col(f"h{i}") - F.col(f"p{i}"), F.lit(0.0))
-        by_host = (others + PRIOR_ROWS * by_suffix) / (F.greatest(add("h") - 1, F.lit(0.0)) + PRIOR_ROWS)
-        usual = add("d") / max(1e-9, sum(n_declared))
+        by_host = (others + PRIOR_ROWS * by_suffix) / (F.greatest(F.col("h_all") - 1, F.lit(0.0)) + PRIOR_ROWS)
+        usual = F.col("d_all") / max(1e-9, sum(n_declared))
         declares = (F.col(f"d{i}") + PRIOR_ROWS * usual) / (n_declared[i] + PRIOR_ROWS)
         weights.append(F.exp(F.col("likelihood")[i]) * by_host * F.coalesce(declares, F.lit(1.0)))
     rows = rows.withColumn("weights", F.array(*weights))

@@ -25,6 +25,16 @@ def test_text_host_and_markup_are_weighed_together(spark):
     assert not any(r["accepted"] for r in found if r["doc_id"] in (51, 52))
 
 
+def test_rare_languages_are_known_in_large_tables(spark):
+    rare = {"fi": "kissa istuu matolla ja koira nukkuu", "es": "el gato duerme sobre la mesa", "pl": "kot siedzi na macie"}
+    common = spark.range(9_000).selectExpr("id as doc_id", f"concat('{ENGLISH} ', id) as text", "'a.com' as host", "'en' as lang")
+    rows = common.union(spark.createDataFrame([(-i, t, "b.org", x) for i, (x, t) in enumerate(rare.items(), 1)], SCHEMA))
+    model = li.fit_text_model(rows.select("text", "lang"))
+    assert model.languages == ["en", "es", "fi", "pl"]
+    found = li.identify(rows.where("doc_id < 0"), "doc_id", F.col("text"), F.col("host"), F.col("lang"), model).collect()
+    assert {r["declared"]: r["lang"] for r in found} == {x: x for x in rare}
+
+
 def test_accepted_rows_keep_their_columns_and_repeats(spark):
     extra = [(None, ENGLISH, None, None), (3, ENGLISH, "a.com", "en"), (3, ENGLISH, "a.com", "en"), (60, None, "a.com", "en")]
     rows = _rows(spark, extra).withColumn("key", F.lit("own"))
