@@ -1,9 +1,10 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 Pieces are built by merging neighbours, best merge first. Each merge that comes
-up is skipped with a given probability, decided by a hash of the seed and the
-merge's place. The same text and seed always give the same pieces, other seeds
-give other segmentations, and all of them decode to the text.
+up is skipped with a given probability, decided by a hash of the seed, the text,
+the word's position in it and the merge's place in the word. A word that occurs
+again is thus segmented anew. The same text and seed always give the same pieces,
+other seeds give other segmentations, and all of them decode to the text.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ import heapq
 import os
 import re
 import zlib
-from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,7 @@ from clickflow.llm.common import table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 DROPOUT = 0.1
-# Ways in which texts segment the same word; each text takes one of them for all its words.
-VARIANTS = 4
+# Words remembered with the pieces and merges they have when no merge is skipped.
 CACHED_WORDS = 800_000
 
 # Words merged in step, the length from which a word is merged alone, and the text split at a time.
@@ -44,8 +45,8 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def keyed_hash(key: int, value):
-    """32 mixed bits of ``key`` and each ``value``."""
+def keyed_hash(key, value):
+    """32 mixed bits of each ``key`` and ``value``."""
     with np.errstate(over="ignore"):
         mixed = (np.uint64(key) ^ np.asarray(value).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32)
@@ -95,7 +96,7 @@ class PieceEncoder:
         self.pairs = np.array([*pairs, np.iinfo(np.int64).max])
         self.merged = np.array([*(merges[p][0] for p in pairs), 0])
         self.costs = np.array([*(merges[p][1] for p in pairs), np.inf])
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
     def _proposals(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece that each pair of symbols merges into, and its cost; infinite where there is none."""
@@ -103,8 +104,11 @@ class PieceEncoder:
         at = np.searchsorted(self.pairs, pair)
         return self.merged[at], np.where(self.pairs[at] == pair, self.costs[at], np.inf)
 
-    def merge(self, words: list[str], key: int, dropout: float) -> list[np.ndarray]:
-        """Symbols of each word. All words merge in step, each by its own agenda of proposed merges."""
+    def merge(self, words: list[str], keys: np.ndarray, dropout: float, merges: list | None = None) -> list[np.ndarray]:
+        """Symbols of each word, whose key decides on its skips. All words merge in step, each by its own agenda.
+
+        ``merges``, if given, receives (numbers of words, their merges) of every step.
+        """
         width = max(map(len, words))
         parts = np.full((len(words), width + 1), -1, np.int64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -124,9 +128,12 @@ class PieceEncoder:
                 rows, parts, places, pieces, costs, best = (x[~done] for x in (rows, parts, places, pieces, costs, best))
                 each = np.arange(len(rows))
             piece = pieces[each, best]
-            skipped = keyed_hash(key, places[each, best] << 16 ^ piece) < int(dropout * (1 << 32))
+            merge = places[each, best] << 16 ^ piece
+            skipped = keyed_hash(keys[rows], merge) < int(dropout * (1 << 32))
             costs[each[skipped], best[skipped]] = np.inf
             each, at, piece = each[~skipped], best[~skipped], piece[~skipped]
+            if merges is not None:
+                merges.append((rows[each], merge[~skipped]))
             # What follows the merged pair moves up by one; its own two proposals are made anew.
             columns = np.arange(width + 1)
             columns = np.minimum(columns + (columns > at[:, None]), width)
@@ -163,48 +170,81 @@ class PieceEncoder:
             propose(left, after[left])
         return np.array([s for s in symbols if s >= 0])
 
-    def _learn(self, words: list[str], variant: int, seed: int, dropout: float) -> None:
-        """Adds the ids of new ``words`` to the known ones, merging words of similar length together."""
-        key = int(keyed_hash(0, seed * VARIANTS + variant & MASK)) << 32
-        words.sort(key=len)
-        start = 0
+    def _ids(self, found: list[np.ndarray]) -> list[bytes]:
+        """Piece ids of each word's symbols, with characters that are no pieces spelt as bytes."""
+        symbols = np.concatenate(found)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        whole = symbols.astype("<i4").tobytes()
+        ids = [whole[a:b] for a, b in pairwise([0, *(np.cumsum(lengths) * 4).tolist()])]
+        for i in np.unique(np.repeat(np.arange(len(found)), lengths)[symbols >= self.size]).tolist():
+            spelt = [[s] if s < self.size else self.bytes[[*chr(s - self.size).encode()]] for s in found[i].tolist()]
+            ids[i] = np.concatenate(spelt).astype("<i4").tobytes()
+        return ids
+
+    def _alike(self, words: list[str]) -> Iterator[np.ndarray]:
+        """Numbers of ``words`` in groups of similar length, which merge together."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable")
+        lengths, start = lengths[order], 0
         while start < len(words):
-            longest = len(words[start]) * 5 // 4
-            own = words[start : min(bisect_right(words, longest, start, key=len), start + STEP_WORDS)]
-            start += len(own)
-            if longest > LONG_WORD:
-                merged = [self.merge_long(w, key, dropout) for w in own]
-            else:
-                merged = self.merge(own, key, dropout)
-            for word, symbols in zip(own, merged, strict=True):
-                if symbols.max() >= self.size:
-                    spelt = [[s] if s < self.size else self.bytes[[*chr(s - self.size).encode()]] for s in symbols.tolist()]
-                    symbols = np.concatenate(spelt)
-                self.known[variant][word] = symbols.astype("<i4").tobytes()
+            end = min(int(np.searchsorted(lengths, lengths[start] * 5 // 4, "right")), start + STEP_WORDS)
+            yield order[start:end]
+            start = end
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of new ``words`` without skips, and the merges that lead to them."""
+        for group in self._alike(words):
+            own, steps = [words[i] for i in group.tolist()], []
+            found = self.merge(own, np.zeros(len(own), np.uint64), 0.0, steps)
+            rows, merges = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*steps, strict=True) if steps else ((), ())))
+            merges = merges[np.argsort(rows, kind="stable")].astype("<u4").tobytes()
+            ends = (np.cumsum(np.bincount(rows, minlength=len(own))) * 4).tolist()
+            for word, ids, (start, end) in zip(own, self._ids(found), pairwise([0, *ends]), strict=True):
+                self.known[word] = ids, merges[start:end]
+
+    def _encode_words(self, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
+        """Ids of each word, whose key decides on its skips."""
+        short = {w for w in words if len(w) <= LONG_WORD}
+        new = short - self.known.keys()
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = short
+        self._learn(list(new))
+        known = [self.known.get(w) for w in words]
+        found = [k and k[0] for k in known]
+        for i, k in enumerate(known):
+            if k is None:
+                found[i] = self._ids([self.merge_long(words[i], int(keys[i]), dropout)])[0]
+        if dropout:
+            # A word keeps its remembered ids if none of the merges that lead to them is skipped here.
+            merges = [k[1] if k else b"" for k in known]
+            word = np.repeat(np.arange(len(words)), np.fromiter(map(len, merges), np.int64, len(words)) // 4)
+            skipped = keyed_hash(keys[word], np.frombuffer(b"".join(merges), "<u4")) < int(dropout * (1 << 32))
+            changed = np.unique(word[skipped])
+            for group in self._alike([words[i] for i in changed.tolist()]):
+                own = changed[group]
+                merged = self.merge([words[i] for i in own.tolist()], keys[own], dropout)
+                for i, ids in zip(own.tolist(), self._ids(merged), strict=True):
+                    found[i] = ids
+        return found
 
     def encode(self, texts: list[str], seed: int = 0, dropout: float = DROPOUT) -> list[np.ndarray]:
-        """Ids of each text. Its own hash and the seed choose how it segments words."""
-        variants = [int(keyed_hash(seed & MASK, zlib.crc32(t.encode()))) % VARIANTS if dropout else 0 for t in texts]
+        """Ids of each text."""
         found: list[np.ndarray] = []
         start = 0
         while start < len(texts):
             # A stretch of texts at a time, so that their split words stay small beside the texts.
-            stretch, chars = [], 0
-            while start + len(stretch) < len(texts) and chars < STRETCH_CHARS:
-                text = texts[start + len(stretch)]
-                stretch.append(SEGMENT.findall(f" {text}") if text else [])
+            words, keys, ends, chars = [], [], [0], 0
+            while start < len(texts) and chars < STRETCH_CHARS:
+                text = texts[start]
+                words += SEGMENT.findall(f" {text}") if text else []
+                own = int(keyed_hash(seed & MASK, zlib.crc32(text.encode()))) << 32
+                keys.append(keyed_hash(own, np.arange(len(words) - ends[-1])) << np.uint64(32))
+                ends.append(len(words))
                 chars += len(text)
-            own = variants[start : start + len(stretch)]
-            for variant in set(own):
-                words = {w for v, split in zip(own, stretch, strict=True) if v == variant for w in split}
-                new = words - self.known[variant].keys()
-                if len(self.known[variant]) + len(new) > CACHED_WORDS // VARIANTS:
-                    self.known[variant].clear()
-                    new = words
-                self._learn(list(new), variant, seed, dropout)
-            for variant, split in zip(own, stretch, strict=True):
-                found.append(np.frombuffer(b"".join(map(self.known[variant].__getitem__, split)), "<i4"))
-            start += len(stretch)
+                start += 1
+            ids = self._encode_words(words, np.concatenate(keys), dropout)
+            found += [np.frombuffer(b"".join(ids[a:b]), "<i4") for a, b in pairwise(ends)]
         return found
 
     def decode(self, ids: list[int]) -> str:
@@ -213,8 +253,8 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(model_file: str, seed: int, dropout: float) -> PieceEncoder:
-    """The encoder of this worker process. It remembers words, so each seed and dropout has its own."""
+def encoder(model_file: str) -> PieceEncoder:
+    """The encoder of this worker process, which keeps the words that it remembers."""
     return PieceEncoder(model_file)
 
 
@@ -223,7 +263,7 @@ def encode_column(text: Column, model_file: str, seed: int = 0, dropout: float =
     kind = pa.struct([("pieces", pa.list_(pa.int32())), ("lossless", pa.bool_())])
 
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = encoder(model_file, seed, dropout)
+        pieces = encoder(model_file)
         whole = [text or "" for text in texts.to_pylist()]
         found = pieces.encode(whole, seed, dropout)
         same = [pieces.decode(ids.tolist()) == text for ids, text in zip(found, whole, strict=True)]
@@ -238,7 +278,7 @@ def decode_column(pieces: Column, model_file: str) -> Column:
     """The text of each list of piece ids; null stays null."""
 
     def decode(lists: pa.Array) -> pa.Array:
-        own = encoder(model_file, 0, 0.0)
+        own = encoder(model_file)
         return pa.array([None if ids is None else own.decode(ids) for ids in lists.to_pylist()], pa.string())
 
     return F.arrow_udf(decode, "string")(pieces)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,27 @@ def test_without_dropout_pieces_are_the_models_own():
 def test_long_words_merge_alike_alone_and_in_step():
     encoder = pe.PieceEncoder(pe.default_model())
     word = " internationalisation" + "antidisestablishment" * 5
-    assert encoder.merge([word], 7 << 32, 0.3)[0].tolist() == encoder.merge_long(word, 7 << 32, 0.3).tolist()
+    assert encoder.merge([word], np.array([7 << 32], np.uint64), 0.3)[0].tolist() == encoder.merge_long(word, 7 << 32, 0.3).tolist()
+
+
+def test_every_occurrence_of_a_word_is_segmented_on_its_own():
+    encoder = pe.PieceEncoder(pe.default_model())
+    word = " internationalisation"
+    ways = set()
+    for text in ("a" + word * 400, "b" + word * 400):
+        pieces = [encoder.texts[i].decode() for i in encoder.encode([text], 0, 0.1)[0]]
+        own = "|".join(pieces).replace("| ", "\n ").split("\n")[1:]
+        assert len(set(own)) > 20
+        ways.add(tuple(own))
+    assert len(ways) == 2
+
+
+def test_remembered_words_do_not_change_the_pieces():
+    encoder = pe.PieceEncoder(pe.default_model())
+    words = [" merging", " words", " internationalisation", "\n", " x"] * 300
+    keys = pe.keyed_hash(3 << 32, np.arange(len(words))) << np.uint64(32)
+    alone = [encoder.merge_long(w, int(k), 0.1) for w, k in zip(words, keys, strict=True)]
+    assert encoder._encode_words(words, keys, 0.1) == encoder._ids(alone)
 
 
 def test_seeds_vary_and_repeat(spark):
