@@ -4,6 +4,10 @@ A tree splits fingerprints by their Hamming distance to vantage points. By the
 triangle inequality, two fingerprints within ``reach`` bits differ by at most
 ``reach`` in their distance to any point. So those that lie inside a radius by
 less than that also visit the outer branch, and every close pair meets in a leaf.
+
+Shards are dealt by one tree per block of the fingerprint. Of more blocks than
+differing bits, at least one is equal in both values, so each tree sends a value
+to one leaf only, and every close pair still shares a shard.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from clickflow.llm.components import connected_components
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
-# The tree that deals fingerprints to shards is fitted on at most about this many of them.
+# The trees that deal fingerprints to shards are fitted on at most about this many of them.
 TREE_SAMPLE = 200_000
 SHARD_ROWS = 2_000
 LEAF_ROWS = 256
@@ -83,11 +87,11 @@ class VantageTree:
         for point in rng.choice(values, 8):
             distance = np.bitwise_count(values ^ point)
             radius = int(np.median(distance))
-            outer = np.count_nonzero(distance > radius - self.reach)
-            largest = max(outer, np.count_nonzero(distance <= radius))
-            if largest < 0.9 * len(values) and (best is None or outer < best[0]):
-                best = outer, point, radius
-        return best and best[1:]
+            outer, inner = np.count_nonzero(distance > radius - self.reach), np.count_nonzero(distance <= radius)
+            largest = max(outer, inner)
+            if largest < 0.9 * len(values) and (best is None or (outer + inner, largest) < best[:2]):
+                best = outer + inner, largest, point, radius
+        return best and best[2:]
 
     def _parts(self, values: np.ndarray, point, radius) -> tuple[list, list]:
         distance = np.bitwise_count(values ^ point).astype(np.int64)
@@ -107,6 +111,12 @@ class VantageTree:
                 todo += [(child, rows[m]) for child, m in zip(children, masks, strict=True)]
 
 
+def blocks_of(values: np.ndarray, number: int) -> list[np.ndarray]:
+    """``values`` cut into ``number`` blocks of bits, as even as possible."""
+    ends = [64 * i // number for i in range(number + 1)]
+    return [values >> np.uint64(a) & np.uint64((1 << b - a) - 1) for a, b in zip(ends, ends[1:], strict=False)]
+
+
 def close_groups(values: np.ndarray, reach: int) -> Iterator[np.ndarray]:
     """Groups of two or more distinct ``values`` that chains of steps of at most ``reach`` bits connect."""
     left = values
@@ -129,13 +139,17 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     n_values = fingerprints.count()
     sample = bounded_sample(fingerprints, "fingerprint", TREE_SAMPLE).toPandas()["fingerprint"]
     values = sample.to_numpy(np.int64).view(np.uint64)
-    tree = VantageTree(values, max(32, SHARD_ROWS * len(values) // max(1, n_values)), max_bits)
+    leaf_rows = max(32, SHARD_ROWS * len(values) // max(1, n_values))
+    trees = [VantageTree(block, leaf_rows, 0) for block in blocks_of(values, max_bits + 1)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column(0).to_numpy().view(np.uint64)
-            for shard, rows in tree.leaves(own):
-                yield pa.RecordBatch.from_pydict({"shard": np.full(len(rows), shard), "fingerprint": own[rows].view(np.int64)})
+            shards = np.empty((len(trees), len(own)), np.int64)
+            for i, (tree, block) in enumerate(zip(trees, blocks_of(own, len(trees)), strict=True)):
+                for leaf, rows in tree.leaves(block):
+                    shards[i, rows] = leaf * len(trees) + i
+            yield pa.RecordBatch.from_pydict({"shard": shards.ravel(), "fingerprint": np.tile(own.view(np.int64), len(trees))})
 
     def link(shard: pa.Table) -> pa.Table:
         own = shard.column("fingerprint").to_numpy().view(np.uint64)

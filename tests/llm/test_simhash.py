@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from clickflow.llm.simhash import VantageTree, close_groups, document_groups, fingerprint, link_fingerprints, near_duplicate_groups
+from clickflow.llm.simhash import VantageTree, blocks_of, close_groups, document_groups, fingerprint, link_fingerprints, near_duplicate_groups
 
 
 def plain_fingerprint(text):
@@ -77,3 +77,21 @@ def test_null_ids_extra_columns_and_empty_tables(spark):
     found = near_duplicate_groups(spark.createDataFrame([(None, "a b", "x"), (7, "A  b", "y"), (5, None, "z"), (6, "", "z")], schema))
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found.collect()) == [(0, 7), (5, 5), (6, 5), (7, 7)]
     assert near_duplicate_groups(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_an_ascending_chain_is_joined_in_few_rounds(spark, monkeypatch):
+    from clickflow.llm import components
+
+    rounds, roots = [], components._roots
+    monkeypatch.setattr(components, "_roots", lambda parents: rounds.append(1) or roots(parents))
+    chain = spark.range(200).selectExpr("id as a", "id + 1 as b")
+    found = components.connected_components(chain).collect()
+    assert len(found) == 201 and {r["component"] for r in found} == {0}
+    assert len(rounds) <= 3
+
+
+def test_each_value_is_dealt_once_per_block(spark):
+    values = clustered(3000)
+    trees = [VantageTree(block, 50, 0) for block in blocks_of(values, 4)]
+    for tree, block in zip(trees, blocks_of(values, 4), strict=True):
+        assert sorted(np.concatenate([rows for _, rows in tree.leaves(block)]).tolist()) == list(range(len(values)))
