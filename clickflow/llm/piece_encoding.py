@@ -15,7 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +28,18 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 DROPOUT = 0.1
 # Words remembered with the pieces and merges they have when no merge is skipped.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 100_000
 
 # Words merged in step, the length from which a word is merged alone, and the text split at a time.
-STEP_WORDS = 20_000
+STEP_WORDS = 4_000
 LONG_WORD = 200
-STRETCH_CHARS = 4_000_000
+STRETCH_CHARS = 1_000_000
 
 # No piece joins a line break to anything, or a space to what stands before it.
 SEGMENT = re.compile(r" *[^ \n]+| +|\n")
 CODE_POINTS = 0x110000
 MASK = (1 << 64) - 1
+NO_MERGE = np.iinfo(np.int32).max
 
 
 def default_model() -> str:
@@ -52,6 +53,26 @@ def keyed_hash(key, value):
         return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32)
 
 
+class Lists:
+    """Numbered lists of integers, held one after another."""
+
+    def __init__(self, kind):
+        self.values, self.lengths = np.empty(0, kind), np.empty(0, np.int64)
+
+    def add(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        self.values = np.append(self.values, values.astype(self.values.dtype))
+        self.lengths = np.append(self.lengths, lengths)
+
+    def take(self, numbers: np.ndarray, more: Lists | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Values of the lists ``numbers`` in a row, and their lengths; those of ``more`` are numbered on."""
+        values, lengths = self.values, self.lengths
+        if more is not None:
+            values, lengths = np.append(values, more.values), np.append(lengths, more.lengths)
+        starts, own = (np.cumsum(lengths) - lengths)[numbers], lengths[numbers]
+        places = np.repeat(starts - (np.cumsum(own) - own), own) + np.arange(own.sum())
+        return values[places], own
+
+
 class PieceEncoder:
     """Encodes and decodes with the pieces and merge scores of a SentencePiece BPE model.
 
@@ -94,56 +115,66 @@ class PieceEncoder:
         self.merges = merges
         pairs = sorted(merges)
         self.pairs = np.array([*pairs, np.iinfo(np.int64).max])
-        self.merged = np.array([*(merges[p][0] for p in pairs), 0])
-        self.costs = np.array([*(merges[p][1] for p in pairs), np.inf])
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        ranks = {cost: i for i, cost in enumerate(sorted({cost for _, cost in merges.values()}))}
+        self.ranks = np.array([*(ranks[merges[p][1]] for p in pairs), NO_MERGE], np.int32)
+        self.merged = np.array([*(merges[p][0] for p in pairs), 0], np.int32)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Starts the memory of words: their numbers, and the ids and merges of each number without skips."""
+        self.known: dict[str, int] = {}
+        self.known_ids, self.known_merges = Lists(np.int32), Lists(np.uint32)
 
     def _proposals(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The piece that each pair of symbols merges into, and its cost; infinite where there is none."""
+        """Rank by cost of the merge of each pair of symbols, and the piece that it makes."""
         pair = np.where((left >= 0) & (right >= 0), left * (self.size + CODE_POINTS) + right, -1)
         at = np.searchsorted(self.pairs, pair)
-        return self.merged[at], np.where(self.pairs[at] == pair, self.costs[at], np.inf)
+        return np.where(self.pairs[at] == pair, self.ranks[at], NO_MERGE), self.merged[at]
 
-    def merge(self, words: list[str], keys: np.ndarray, dropout: float, merges: list | None = None) -> list[np.ndarray]:
-        """Symbols of each word, whose key decides on its skips. All words merge in step, each by its own agenda.
+    def merge(
+        self, words: list[str], keys: np.ndarray, dropout: float, merges: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of all words in a row, and their number in each. A word's key decides on its skips.
 
-        ``merges``, if given, receives (numbers of words, their merges) of every step.
+        All words merge in step, each by its own agenda. ``merges``, if given,
+        receives (numbers of words, their merges) of every step.
         """
-        width = max(map(len, words))
-        parts = np.full((len(words), width + 1), -1, np.int64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
+        # One row per word, with an empty place at each end. A merged pair stays in the place of its left part.
+        width = int(lengths.max()) + 2
+        parts = np.full((len(words), width), -1, np.int64)
+        places = np.arange(width)
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
-        parts[np.arange(width + 1) < lengths[:, None]] = self.characters[points]
-        places = np.tile(np.arange(width + 1), (len(words), 1))
-        pieces, costs = self._proposals(parts, np.roll(parts, -1, 1))
-        found: list = [None] * len(words)
+        parts[(places > 0) & (places <= lengths[:, None])] = self.characters[points]
+        ranks = np.full(parts.shape, NO_MERGE, np.int32)
+        pieces = np.zeros(parts.shape, np.int32)
+        ranks[:, :-1], pieces[:, :-1] = self._proposals(parts[:, :-1], parts[:, 1:])
+        by_word, parts, ranks, pieces = ranks, parts.ravel(), ranks.ravel(), pieces.ravel()
+        after, before = np.arange(1, len(parts) + 1), np.arange(-1, len(parts) - 1)
         rows = np.arange(len(words))
         while len(rows):
-            best = costs.argmin(1)
-            each = np.arange(len(rows))
-            done = np.isinf(costs[each, best])
-            if done.any():
-                for row, symbols in zip(rows[done].tolist(), parts[done], strict=True):
-                    found[row] = symbols[symbols >= 0]
-                rows, parts, places, pieces, costs, best = (x[~done] for x in (rows, parts, places, pieces, costs, best))
-                each = np.arange(len(rows))
-            piece = pieces[each, best]
-            merge = places[each, best] << 16 ^ piece
-            skipped = keyed_hash(keys[rows], merge) < int(dropout * (1 << 32))
-            costs[each[skipped], best[skipped]] = np.inf
-            each, at, piece = each[~skipped], best[~skipped], piece[~skipped]
+            best = by_word[rows].argmin(1)
+            at = rows * width + best
+            going = ranks[at] != NO_MERGE
+            rows, best, at = rows[going], best[going], at[going]
+            piece = pieces[at].astype(np.int64)
+            merge = (best - 1) << 16 ^ piece
+            own = rows
+            if dropout:
+                skipped = keyed_hash(keys[rows], merge) < int(dropout * (1 << 32))
+                ranks[at[skipped]] = NO_MERGE
+                own, at, piece, merge = own[~skipped], at[~skipped], piece[~skipped], merge[~skipped]
             if merges is not None:
-                merges.append((rows[each], merge[~skipped]))
-            # What follows the merged pair moves up by one; its own two proposals are made anew.
-            columns = np.arange(width + 1)
-            columns = np.minimum(columns + (columns > at[:, None]), width)
-            for table_ in (parts, places, pieces, costs):
-                table_[each] = np.take_along_axis(table_[each], columns, 1)
-            parts[each, at] = piece
-            pieces[each, at], costs[each, at] = self._proposals(piece, parts[each, at + 1])
-            each, at = each[at > 0], at[at > 0]
-            pieces[each, at - 1], costs[each, at - 1] = self._proposals(parts[each, at - 1], parts[each, at])
-        return found
+                merges.append((own, merge))
+            right = after[at]
+            following, preceding = after[right], before[at]
+            parts[at], parts[right] = piece, -1
+            after[at], before[following] = following, at
+            ranks[right] = NO_MERGE
+            ranks[at], pieces[at] = self._proposals(piece, parts[following])
+            ranks[preceding], pieces[preceding] = self._proposals(parts[preceding], piece)
+        left = parts >= 0
+        return parts[left], left.reshape(-1, width).sum(1)
 
     def merge_long(self, word: str, key: int, dropout: float) -> np.ndarray:
         """What ``merge`` gives for one word, in time that grows little faster than its length."""
@@ -170,16 +201,18 @@ class PieceEncoder:
             propose(left, after[left])
         return np.array([s for s in symbols if s >= 0])
 
-    def _ids(self, found: list[np.ndarray]) -> list[bytes]:
-        """Piece ids of each word's symbols, with characters that are no pieces spelt as bytes."""
-        symbols = np.concatenate(found)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        whole = symbols.astype("<i4").tobytes()
-        ids = [whole[a:b] for a, b in pairwise([0, *(np.cumsum(lengths) * 4).tolist()])]
-        for i in np.unique(np.repeat(np.arange(len(found)), lengths)[symbols >= self.size]).tolist():
-            spelt = [[s] if s < self.size else self.bytes[[*chr(s - self.size).encode()]] for s in found[i].tolist()]
-            ids[i] = np.concatenate(spelt).astype("<i4").tobytes()
-        return ids
+    def _ids(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of the words' ``symbols``, with characters that are no pieces spelt as bytes."""
+        spelt = np.flatnonzero(symbols >= self.size)
+        if not len(spelt):
+            return symbols, lengths
+        letters = [self.bytes[[*chr(s - self.size).encode()]] for s in symbols[spelt].tolist()]
+        sizes = np.ones(len(symbols), np.int64)
+        sizes[spelt] = [*map(len, letters)]
+        ids = np.repeat(symbols, sizes)
+        ids[np.repeat(symbols >= self.size, sizes)] = np.concatenate(letters)
+        word = np.repeat(np.arange(len(lengths)), lengths)
+        return ids, np.bincount(word, sizes, len(lengths)).astype(np.int64)
 
     def _alike(self, words: list[str]) -> Iterator[np.ndarray]:
         """Numbers of ``words`` in groups of similar length, which merge together."""
@@ -194,39 +227,42 @@ class PieceEncoder:
     def _learn(self, words: list[str]) -> None:
         """Remembers the ids of new ``words`` without skips, and the merges that lead to them."""
         for group in self._alike(words):
-            own, steps = [words[i] for i in group.tolist()], []
-            found = self.merge(own, np.zeros(len(own), np.uint64), 0.0, steps)
-            rows, merges = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*steps, strict=True) if steps else ((), ())))
-            merges = merges[np.argsort(rows, kind="stable")].astype("<u4").tobytes()
-            ends = (np.cumsum(np.bincount(rows, minlength=len(own))) * 4).tolist()
-            for word, ids, (start, end) in zip(own, self._ids(found), pairwise([0, *ends]), strict=True):
-                self.known[word] = ids, merges[start:end]
-
-    def _encode_words(self, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
-        """Ids of each word, whose key decides on its skips."""
-        short = {w for w in words if len(w) <= LONG_WORD}
-        new = short - self.known.keys()
+            own, steps = [words[i] for i in group.tolist()], [(np.empty(0, np.int64),) * 2]
+            ids, lengths = self._ids(*self.merge(own, np.zeros(len(own), np.uint64), 0.0, steps))
+            rows, merges = map(np.concatenate, zip(*steps, strict=True))
+            self.known.update(zip(own, range(len(self.known), len(self.known) + len(own)), strict=True))
+            self.known_ids.add(ids, lengths)
+            self.known_merges.add(merges[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(own)))
+
+    def _encode_words(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and their number in each. A word's key decides on its skips."""
+        different = set(words)
+        new = [w for w in different if w not in self.known and len(w) <= LONG_WORD]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = short
-        self._learn(list(new))
-        known = [self.known.get(w) for w in words]
-        found = [k and k[0] for k in known]
-        for i, k in enumerate(known):
-            if k is None:
-                found[i] = self._ids([self.merge_long(words[i], int(keys[i]), dropout)])[0]
+            self._forget()
+            new = [w for w in different if len(w) <= LONG_WORD]
+        self._learn(new)
+        numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        long = np.flatnonzero(numbers < 0)
+        changed = np.empty(0, np.int64)
         if dropout:
             # A word keeps its remembered ids if none of the merges that lead to them is skipped here.
-            merges = [k[1] if k else b"" for k in known]
-            word = np.repeat(np.arange(len(words)), np.fromiter(map(len, merges), np.int64, len(words)) // 4)
-            skipped = keyed_hash(keys[word], np.frombuffer(b"".join(merges), "<u4")) < int(dropout * (1 << 32))
-            changed = np.unique(word[skipped])
-            for group in self._alike([words[i] for i in changed.tolist()]):
-                own = changed[group]
-                merged = self.merge([words[i] for i in own.tolist()], keys[own], dropout)
-                for i, ids in zip(own.tolist(), self._ids(merged), strict=True):
-                    found[i] = ids
-        return found
+            short = np.flatnonzero(numbers >= 0)
+            merges, lengths = self.known_merges.take(numbers[short])
+            word = np.repeat(short, lengths)
+            changed = np.unique(word[keyed_hash(keys[word], merges) < int(dropout * (1 << 32))])
+        own = Lists(np.int32)
+        order = [long]
+        for i in long.tolist():
+            symbols = self.merge_long(words[i], int(keys[i]), dropout)
+            own.add(*self._ids(symbols, np.array([len(symbols)])))
+        for group in self._alike([words[i] for i in changed.tolist()]):
+            group = changed[group]
+            own.add(*self._ids(*self.merge([words[i] for i in group.tolist()], keys[group], dropout)))
+            order.append(group)
+        order = np.concatenate(order)
+        numbers[order] = len(self.known) + np.arange(len(order))
+        return self.known_ids.take(numbers, own)
 
     def encode(self, texts: list[str], seed: int = 0, dropout: float = DROPOUT) -> list[np.ndarray]:
         """Ids of each text."""
@@ -243,8 +279,9 @@ class PieceEncoder:
                 ends.append(len(words))
                 chars += len(text)
                 start += 1
-            ids = self._encode_words(words, np.concatenate(keys), dropout)
-            found += [np.frombuffer(b"".join(ids[a:b]), "<i4") for a, b in pairwise(ends)]
+            ids, lengths = self._encode_words(words, np.concatenate(keys), dropout)
+            stops = np.append(0, np.cumsum(lengths))[ends].tolist()
+            found += [ids[a:b] for a, b in pairwise(stops)]
         return found
 
     def decode(self, ids: list[int]) -> str:

@@ -45,8 +45,19 @@ def test_remembered_words_do_not_change_the_pieces():
     encoder = pe.PieceEncoder(pe.default_model())
     words = [" merging", " words", " internationalisation", "\n", " x"] * 300
     keys = pe.keyed_hash(3 << 32, np.arange(len(words))) << np.uint64(32)
-    alone = [encoder.merge_long(w, int(k), 0.1) for w, k in zip(words, keys, strict=True)]
-    assert encoder._encode_words(words, keys, 0.1) == encoder._ids(alone)
+    symbols = [encoder.merge_long(w, int(k), 0.1) for w, k in zip(words, keys, strict=True)]
+    alone = [encoder._ids(s, np.array([len(s)]))[0].tolist() for s in symbols]
+    ids, lengths = encoder._encode_words(words, keys, 0.1)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == alone
+
+
+def test_words_are_encoded_alike_when_the_memory_starts_afresh(monkeypatch, spark, sf001):
+    texts = [r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    whole = pe.PieceEncoder(pe.default_model()).encode(texts, 1)
+    monkeypatch.setattr(pe, "CACHED_WORDS", 500)
+    monkeypatch.setattr(pe, "STRETCH_CHARS", 5_000)
+    found = pe.PieceEncoder(pe.default_model()).encode(texts, 1)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, found, strict=True))
 
 
 def test_seeds_vary_and_repeat(spark):
