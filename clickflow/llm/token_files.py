@@ -10,9 +10,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -25,40 +28,73 @@ END_OF_TEXT = 2
 # Encoded words remembered by each Python worker; a full memory starts afresh.
 CACHED_WORDS = 800_000
 
-_encoders: dict[str, tuple] = {}
+# Joins words for normalising; no letter, digit or white space, so it stays apart.
+MARK = "\0"
+# The vocabulary's word parts, in letters whose classes no Unicode version changes.
+PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+LATIN = regex.compile(r"[\x01-\u024f]*")
 
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def _encoder(vocabulary: str):
-    """The tokenizer of this worker process and its memory of encoded words."""
-    if vocabulary not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        _encoders[vocabulary] = (Tokenizer.from_file(vocabulary), {})
-    return _encoders[vocabulary]
-
-
-def encode_words(text: bytes, vocabulary: str) -> bytes:
-    """Ids of ``text`` as little-endian unsigned 32-bit integers.
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of words and of their parts.
 
     The vocabulary drops white space and never joins across it, so a text's ids
-    are those of its words in a row, and each distinct word is encoded once.
+    are those of its words in a row. Words that differ in capitals or punctuation
+    share parts, and only new parts are handed to the tokenizer.
     """
-    tokenizer, known = _encoder(vocabulary)
-    words = text.split()
-    new = [w for w in dict.fromkeys(words) if w not in known]
-    if new:
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list(dict.fromkeys(words))
-        encoded = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        for word, item in zip(new, encoded, strict=True):
-            known[word] = np.array(item.ids, "<u4").tobytes()
-    return b"".join(map(known.__getitem__, words))
+
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(vocabulary)
+        # Strings that the tokenizer finds before it normalises a text.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        ids = [item.ids for item in encoded]
+        joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        stops = [0, *accumulate(4 * len(x) for x in ids)]
+        self.parts.update(zip(parts, (joined[a:b] for a, b in pairwise(stops)), strict=True))
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        normal = self.tokenizer.normalizer.normalize_str(MARK.join(texts)).split(MARK)
+        plain = len(normal) == len(texts) and not any(s in t for s in self.special for t in texts)
+        split = [
+            PART.findall(n) if plain and LATIN.fullmatch(n) else [t]
+            for n, t in zip(normal if plain else texts, texts, strict=True)
+        ]
+        new = list({part for parts in split for part in parts if part not in self.parts})
+        if new:
+            self._learn_parts(new)
+        known = self.parts.__getitem__
+        self.words.update(zip(words, (b"".join(map(known, parts)) for parts in split), strict=True))
+
+    def encode(self, text: bytes) -> bytes:
+        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
+        words = text.split()
+        new = {word for word in words if word not in self.words}
+        if new:
+            if len(self.words) + len(new) > CACHED_WORDS or len(self.parts) > CACHED_WORDS:
+                self.words.clear()
+                self.parts.clear()
+                new = set(words)
+            self._learn(list(new))
+        return b"".join(map(self.words.__getitem__, words))
+
+
+@lru_cache(maxsize=2)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps the words that it remembers."""
+    return WordEncoder(vocabulary)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_OF_TEXT) -> None:
@@ -70,8 +106,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4").tobytes()
+        words = word_encoder(vocabulary)
         for batch in batches:
-            ids = [encode_words(t or b"", vocabulary) + end for t in batch.column("text").to_pylist()]
+            ids = [words.encode(t or b"") + end for t in batch.column("text").to_pylist()]
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             values = np.frombuffer(b"".join(ids), "<u4").view(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
