@@ -1,7 +1,7 @@
 """Column expressions: payload decoding, event-time parsing, dates, routing and encoding.
 
-Everything here is a built-in Spark expression, so it runs inside whole-stage
-code generation and never leaves the JVM.
+Everything here is a built-in Spark expression and never leaves the JVM. Only
+decoding uses lambdas, which Spark interprets instead of compiling.
 """
 
 from clickflow.functions.decode import decode_payload, payload_text

@@ -33,13 +33,19 @@ def _parse_object(text: Column, schema: str) -> Column:
 
     The parser stops at the end of an object and ignores what follows. So the text
     is parsed as the only element of an array, with a field behind it that is
-    reached only if nothing else stands there.
+    reached only if nothing else stands there. Text that closes this array itself
+    holds a bracket; only such text is parsed again, as the value of a field.
     """
-    wrapped = F.concat(F.lit('{"v":['), text, F.lit('],"end":1}'))
-    parsed = F.from_json(wrapped, f"v ARRAY<{schema}>, end INT", JSON_OPTIONS)
+    parse = lambda t, before, after, kind: F.from_json(
+        F.concat(F.lit('{"v":' + before), t, F.lit(after + ',"end":1}')), f"v {kind}, end INT", JSON_OPTIONS
+    )
+    closes_nothing = lambda t: ~t.contains("]") | parse(t, "", "", "STRING")["end"].isNotNull()
     # A lambda's argument is evaluated once, so the text is parsed once.
-    whole = lambda p: F.when((F.size(p["v"]) == 1) & p["end"].isNotNull(), p["v"][0])
-    return F.transform(F.array(parsed), whole)[0]
+    whole = lambda p: F.when(
+        (F.size(p["event"]["v"]) == 1) & p["event"]["end"].isNotNull() & closes_nothing(p["text"]), p["event"]["v"][0]
+    )
+    once = F.struct(parse(text, "[", "]", f"ARRAY<{schema}>").alias("event"), text.alias("text"))
+    return F.transform(F.array(once), whole)[0]
 
 
 def decode_payload(payload: Column) -> Column:

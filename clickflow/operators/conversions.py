@@ -17,10 +17,11 @@ behind the watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.dates import floor_div
+from clickflow.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
 
 DEFAULT_HORIZON_MINUTES = 20
 DEFAULT_JOIN_WATERMARK = "30 minutes"
@@ -106,3 +107,54 @@ def cart_conversions_by_user(
 def cart_conversion_counts(conversions: DataFrame) -> DataFrame:
     """Number of cart-to-purchase pairs per product."""
     return conversions.groupBy("product_id").agg(F.count(F.lit(1)).alias("conversions"))
+
+
+# Events of one user and product are followed for this many horizons by one task.
+FUNNEL_BLOCK_HORIZONS = 6
+
+
+def view_cart_purchase_funnel(events: DataFrame, horizon_minutes: float = DEFAULT_HORIZON_MINUTES) -> DataFrame:
+    """Per product: page views, those followed by a cart add, and those whose cart add led to a purchase.
+
+    A cart add follows a view, and a purchase a cart add, of the same user and
+    product within the horizon. Only the next matching event matters, so each key
+    is sorted once, latest first, and the nearest later event is carried along;
+    no pairs are formed. Time is cut into blocks, and carts and purchases from the
+    start of a block are shown to the block before, so a hot key is spread over
+    many tasks. Views without product match nothing.
+    """
+    horizon = int(round(horizon_minutes * 60_000_000))
+    at = F.unix_micros("timestamp")
+    block = floor_div(at, FUNNEL_BLOCK_HORIZONS * horizon)
+    is_view = F.col("event_type") == PAGE_VIEW
+    # A view reaches carts one horizon ahead, and those reach purchases one more.
+    reaches_back = ~is_view & (at - block * (FUNNEL_BLOCK_HORIZONS * horizon) <= 2 * horizon)
+    placed = events.where(is_view | F.col("product_id").isNotNull()).select(
+        "user_id",
+        "product_id",
+        "event_type",
+        at.alias("at"),
+        F.explode(F.when(reaches_back, F.array(block, block - 1)).otherwise(F.array(block))).alias("block"),
+    )
+    # The frame also holds events of the same instant, in whatever order they come.
+    later = (
+        Window.partitionBy("user_id", "product_id", "block")
+        .orderBy(F.col("at").desc())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    next_at = lambda wanted: F.min(F.when(wanted, F.col("at"))).over(later)
+    soon = lambda column: F.coalesce(F.col(column) - F.col("at") <= horizon, F.lit(False))
+    is_cart = F.col("event_type") == ADD_TO_CART
+    followed = placed.withColumn("purchase_at", next_at(F.col("event_type") == PURCHASE)).withColumns({
+        "cart_at": next_at(is_cart),
+        "bought_cart_at": next_at(is_cart & soon("purchase_at")),
+    })
+    return (
+        followed.where(is_view)
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("views"),
+            F.count_if(soon("cart_at")).alias("carted"),
+            F.count_if(soon("bought_cart_at")).alias("purchased"),
+        )
+    )

@@ -72,6 +72,16 @@ def valid_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return events.where(is_valid(events))
 
 
+def events_of_type(messages: DataFrame, *event_types: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid events of the given types (exact text).
+
+    Other records are dropped right after decoding, before their times are parsed.
+    """
+    decoded = _decoded(messages, keep).where(F.col("event_type").isin(*event_types))
+    events = _with_parsed_time(decoded, keep)
+    return events.where(is_valid(events))
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Every record the validity filter drops, with the first reason that applies.
 

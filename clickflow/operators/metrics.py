@@ -58,6 +58,24 @@ def sales_by_product(
     )
 
 
+def demand_peaks(product_sales: DataFrame) -> DataFrame:
+    """Per product, the window with the most orders, the earliest among equals, and its orders over all time.
+
+    ``product_sales`` is the result of :func:`sales_by_product`.
+    """
+    # Orders first, then the earlier window; the maximum of such a struct combines in each task.
+    rank = F.struct("orders_count", (-F.unix_micros("window_start")).alias("earlier"), "window_start", "window_end", "product_revenue")
+    peaks = product_sales.groupBy("product_id").agg(F.max(rank).alias("peak"), F.sum("orders_count").alias("total_orders"))
+    return peaks.select(
+        "product_id",
+        "peak.window_start",
+        "peak.window_end",
+        F.col("peak.orders_count").alias("peak_orders"),
+        F.col("peak.product_revenue").alias("peak_revenue"),
+        "total_orders",
+    )
+
+
 def daily_sales(purchases: DataFrame) -> DataFrame:
     """Revenue and order count per UTC calendar date of the event time."""
     return (

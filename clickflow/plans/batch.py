@@ -13,23 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.operators import conversions as conv
 from clickflow.operators import events as ev
 from clickflow.operators import ingest
+from clickflow.operators import lateness as late
 from clickflow.operators import metrics as m
+from clickflow.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
 from clickflow.session import ensure_utc
 from clickflow.sources.messages import read_messages
+from clickflow.sources.tables import staged
 
 RECORD_KEYS = ["topic", "kafka_partition", "kafka_offset"]
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broker records table of a data folder, in a UTC session."""
+def messages(spark: SparkSession, data_dir: str, table: str = "shop_messages") -> DataFrame:
+    """A table of broker records of a data folder, in a UTC session."""
     ensure_utc(spark)
-    return read_messages(spark, f"{data_dir}/shop_messages.parquet")
+    return read_messages(spark, f"{data_dir}/{table}.parquet")
 
 
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.valid_events(messages(spark, data_dir))
 
 
+def typed(spark: SparkSession, data_dir: str, *event_types: str) -> DataFrame:
+    return ingest.events_of_type(messages(spark, data_dir), *event_types)
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.decode_messages(messages(spark, data_dir))
 
@@ -51,15 +58,15 @@ def dedup_replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.filter_purchases(valid(spark, data_dir))
+    return typed(spark, data_dir, PURCHASE)
 
 
 def filter_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.filter_views(valid(spark, data_dir))
+    return typed(spark, data_dir, PAGE_VIEW)
 
 
 def filter_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.filter_cart_events(valid(spark, data_dir))
+    return typed(spark, data_dir, ADD_TO_CART)
 
 
 def event_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,35 +90,35 @@ def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.sales_per_minute(ev.filter_purchases(valid(spark, data_dir)))
+    return m.sales_per_minute(typed(spark, data_dir, PURCHASE))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.daily_sales(ev.filter_purchases(valid(spark, data_dir)))
+    return m.daily_sales(typed(spark, data_dir, PURCHASE))
 
 
 def avg_ticket_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.avg_ticket_per_user(ev.filter_purchases(valid(spark, data_dir)))
+    return m.avg_ticket_per_user(typed(spark, data_dir, PURCHASE))
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.sales_by_product(ev.filter_purchases(valid(spark, data_dir)))
+    return m.sales_by_product(typed(spark, data_dir, PURCHASE))
 
 
 def views_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.views_by_category(ev.filter_views(valid(spark, data_dir)))
+    return m.views_by_category(typed(spark, data_dir, PAGE_VIEW))
 
 
 def views_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.views_by_product(ev.filter_views(valid(spark, data_dir)))
+    return m.views_by_product(typed(spark, data_dir, PAGE_VIEW))
 
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return m.top_products(ev.filter_views(valid(spark, data_dir)), n)
+    return m.top_products(typed(spark, data_dir, PAGE_VIEW), n)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return m.approx_top_products(ev.filter_views(valid(spark, data_dir)), n)
+    return m.approx_top_products(typed(spark, data_dir, PAGE_VIEW), n)
 
 
 def approx_event_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,17 +126,39 @@ def approx_event_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.event_lag_quantiles(events)
 
 
+def _carts_and_purchases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the conversion joins, decoded once into a stored table."""
+    events = typed(spark, data_dir, ADD_TO_CART, PURCHASE).select("user_id", "product_id", "event_type", "timestamp")
+    events = staged(events, "carts-and-purchases")
+    return ev.filter_cart_events(events), ev.filter_purchases(events)
+
+
 def cart_conversions(spark: SparkSession, data_dir: str, horizon_minutes: float = 20) -> DataFrame:
-    events = valid(spark, data_dir)
-    return conv.cart_conversions(ev.filter_cart_events(events), ev.filter_purchases(events), horizon_minutes)
+    return conv.cart_conversions(*_carts_and_purchases(spark, data_dir), horizon_minutes)
 
 
 def cart_conversions_by_user(spark: SparkSession, data_dir: str, horizon_minutes: float = 20) -> DataFrame:
-    events = valid(spark, data_dir)
-    return conv.cart_conversions_by_user(
-        ev.filter_cart_events(events), ev.filter_purchases(events), horizon_minutes
-    )
+    return conv.cart_conversions_by_user(*_carts_and_purchases(spark, data_dir), horizon_minutes)
 
 
 def cart_conversion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conv.cart_conversion_counts(cart_conversions(spark, data_dir))
+
+
+def product_demand_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return m.demand_peaks(sales_by_product(spark, data_dir))
+
+
+def late_purchases(
+    spark: SparkSession, data_dir: str, block_minutes: float = 1, delay_minutes: float = 2
+) -> DataFrame:
+    keep = [*RECORD_KEYS, "broker_ts"]
+    purchases = ingest.events_of_type(messages(spark, data_dir), PURCHASE, keep=keep)
+    return late.late_purchases(staged(purchases.select(*keep, "user_id", "price", "timestamp"), "purchases"), block_minutes, delay_minutes)
+
+
+def view_cart_purchase_funnel(spark: SparkSession, data_dir: str, horizon_minutes: float = 20) -> DataFrame:
+    records = messages(spark, data_dir).unionByName(messages(spark, data_dir, "kiosk_messages"))
+    return conv.view_cart_purchase_funnel(
+        ingest.events_of_type(records, PAGE_VIEW, ADD_TO_CART, PURCHASE), horizon_minutes
+    )

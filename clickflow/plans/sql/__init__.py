@@ -12,6 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 PRELUDE = "events_prelude"
+READS = "-- reads "
 
 # Jobs whose final result equals another query's: streams that end in the same
 # state as the batch aggregate, and archive jobs that return the archive rows.
@@ -52,7 +53,14 @@ def names() -> list[str]:
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for query ``name``: the shared prelude followed by its body."""
     body = _read(SAME_RESULT.get(name, name))
+    prelude = _read(PRELUDE)
+    if body.startswith(READS):
+        # A body that reads other record tables says so in its first line.
+        tables = body.splitlines()[0].removeprefix(READS).split(",")
+        body = body.split("\n", 1)[1]
+        records = " UNION ALL ".join(f"SELECT topic, kafka_partition, kafka_offset, broker_ts, payload FROM {t.strip()}" for t in tables)
+        prelude = prelude.replace("FROM shop_messages", f"FROM ({records})")
     if body.lstrip().upper().startswith("WITH "):
         # A body with its own CTE list joins the prelude's list.
         body = ",\n" + body.lstrip()[len("WITH ") :]
-    return _read(PRELUDE) + "\n" + body
+    return prelude + "\n" + body

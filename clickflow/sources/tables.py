@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.session import new_run_dir
+
 COMMITS_SCHEMA = T.StructType(
     [
         T.StructField("sink", T.StringType(), True),
@@ -26,6 +28,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, for results that a job uses more than once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """A stored Parquet table, with ``batch_id`` as a bigint when present.
 

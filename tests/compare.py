@@ -11,6 +11,7 @@ import pandas as pd
 
 TABLES = [
     "shop_messages",
+    "kiosk_messages",
     "sales_minute_log",
     "ticket_log",
     "category_view_log",
