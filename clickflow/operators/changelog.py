@@ -73,6 +73,21 @@ def flatten_window(log: DataFrame) -> DataFrame:
     return log.select("window_start", "window_end", "total_sales", "total_orders")
 
 
+def wrong_windows(current: DataFrame, expected: DataFrame) -> DataFrame:
+    """Windows of ``expected`` sales that ``current`` lacks or holds with another number of orders.
+
+    The stored values are returned as ``old_sales`` and ``old_orders``, null where
+    the window is missing.
+    """
+    old = current.select(
+        F.col("window_start").alias("old_start"), F.col("total_sales").alias("old_sales"), F.col("total_orders").alias("old_orders")
+    )
+    compared = expected.join(old, F.col("window_start") == F.col("old_start"), "left")
+    return compared.where(~F.col("old_orders").eqNullSafe(F.col("total_orders"))).select(
+        "window_start", "window_end", "old_sales", "old_orders", "total_sales", "total_orders"
+    )
+
+
 def orphan_batches(logs: dict[str, DataFrame], commits: DataFrame) -> DataFrame:
     """(sink, batch_id, rows) for batches that hold rows but have no commit marker."""
     parts = []

@@ -17,6 +17,8 @@ behind the watermark.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +39,14 @@ def _pairs(
     horizon_minutes: float,
     by_product: bool,
     watermark: str | None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     horizon_micros = int(round(horizon_minutes * 60_000_000))
     horizon = F.expr(f"make_dt_interval(0, 0, 0, {horizon_micros / 1_000_000:.6f})")
 
+    if by_product:
+        # Such rows match nothing and must not advance a watermark either.
+        carts, purchases = (side.where(F.col("product_id").isNotNull()) for side in (carts, purchases))
     if watermark:
         carts = carts.withWatermark("timestamp", watermark)
         purchases = purchases.withWatermark("timestamp", watermark)
@@ -49,6 +55,7 @@ def _pairs(
         F.col("user_id").alias("c_user"),
         F.col("product_id").alias("c_product"),
         F.col("timestamp").alias("cart_ts"),
+        *(F.col(name).alias(f"cart_{name}") for name in carry),
         F.explode(
             F.array(
                 _bucket(F.col("timestamp"), horizon_micros),
@@ -60,6 +67,7 @@ def _pairs(
         F.col("user_id").alias("p_user"),
         F.col("product_id").alias("p_product"),
         F.col("timestamp").alias("purchase_ts"),
+        *(F.col(name).alias(f"purchase_{name}") for name in carry),
         _bucket(F.col("timestamp"), horizon_micros).alias("p_bucket"),
     )
     cond = (
@@ -78,13 +86,18 @@ def cart_conversions(
     purchases: DataFrame,
     horizon_minutes: float = DEFAULT_HORIZON_MINUTES,
     watermark: str | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Every (cart add, purchase) pair of the same user and product within the horizon."""
-    return _pairs(carts, purchases, horizon_minutes, True, watermark).select(
+    """Every (cart add, purchase) pair of the same user and product within the horizon.
+
+    ``carry`` names further columns, returned as ``cart_<name>`` and ``purchase_<name>``.
+    """
+    return _pairs(carts, purchases, horizon_minutes, True, watermark, carry).select(
         F.col("c_user").alias("user_id"),
         F.col("c_product").alias("product_id"),
         "cart_ts",
         "purchase_ts",
+        *(f"{side}_{name}" for name in carry for side in ("cart", "purchase")),
     )
 
 

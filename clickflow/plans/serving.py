@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickflow.operators import changelog as cl
 from clickflow.schema import SINK_TABLES
 from clickflow.session import ensure_utc, new_run_dir
-from clickflow.sources.tables import read_commits, read_table
+from clickflow.sources.tables import read_commits, read_table, staged
 
 SALES_KEYS = (["window_start", "window_end"], ["total_sales", "total_orders"])
 TICKET_KEYS = (["user_id"], ["avg_ticket"])
@@ -142,6 +142,17 @@ class CurrentTable:
         return version
 
 
+def repair_sales(current: CurrentTable, expected: DataFrame) -> DataFrame:
+    """Bring ``current`` sales per minute in line with ``expected``; returns the windows that were wrong.
+
+    The corrections are merged as a newer batch. A second repair finds nothing.
+    """
+    wrong = staged(cl.wrong_windows(current.read(), expected), "wrong-windows")
+    newest = current.read(with_batch=True).agg(F.coalesce(F.max("batch_id"), F.lit(-1)).alias("newest"))
+    current.merge(wrong.crossJoin(F.broadcast(newest)).withColumn("batch_id", F.col("newest") + 1))
+    return wrong
+
+
 def _upsert(spark: SparkSession, data_dir: str, table: str, sink: str, keys, values, name: str) -> DataFrame:
     log = _table(spark, data_dir, table)
     committed = cl.committed_rows(log, _commits(spark, data_dir), sink)

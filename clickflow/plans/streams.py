@@ -13,17 +13,25 @@ micro-batch, so the stored changelog is built over several batches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickflow.operators import changelog as cl
-from clickflow.operators.ingest import valid_events
+from clickflow.operators import conversions as conv
+from clickflow.operators import events as ev
+from clickflow.operators import metrics as m
+from clickflow.operators.ingest import events_of_type, valid_events
+from clickflow.operators.lateness import arrival_block, conversion_status
 from clickflow.plans.batch import messages
-from clickflow.schema import ARCHIVES, EVENT_FIELDS, PARTITION_COLUMN, SHOP_TOPICS
+from clickflow.plans.serving import SALES_KEYS, CurrentTable, repair_sales
+from clickflow.schema import ADD_TO_CART, ARCHIVES, EVENT_FIELDS, PARTITION_COLUMN, PURCHASE, SHOP_TOPICS
 from clickflow.session import new_run_dir
-from clickflow.sources.archive import ARCHIVE_SCHEMA
-from clickflow.sources.messages import land_messages, message_stream_from_files
-from clickflow.sources.tables import read_commits, read_table
+from clickflow.sources.archive import ARCHIVE_SCHEMA, read_archive
+from clickflow.sources.messages import land_blocks, land_messages, message_stream_from_files
+from clickflow.sources.tables import read_commits, read_or_empty, read_table, staged
 from clickflow.streaming import pipelines as pl
 from clickflow.streaming import sinks
 
@@ -198,3 +206,101 @@ def resume_ticket_changelog(spark: SparkSession, data_dir: str, fail_batch: int
             raise
     _run(pl.start_avg_ticket_changelog(_in_batches(spark, landing), out, AVAILABLE_NOW))
     return _serve(spark, run, pl.TICKET_SINK, ["user_id"], ["avg_ticket"])
+
+
+# Outputs of the whole application ------------------------------------------
+
+WEEK_MINUTES = 7 * 24 * 60
+ALL_OUTPUT_COLUMNS = (
+    "output string, user_id string, product_id string, category string, event_type string, price double, "
+    "timestamp timestamp, store_id string, store_type string, city string, province string, fecha date, "
+    "window_start timestamp, window_end timestamp, total_sales double, total_orders long, orders_count long, "
+    "product_revenue double, avg_ticket double, views_count long, rank int, cart_ts timestamp, purchase_ts timestamp"
+)
+
+
+def stored_outputs(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """Current content of every output that ``start_all`` keeps under ``out``, by name."""
+    commits = read_commits(spark, pl.commits_path(out))
+    served = {
+        pl.SALES_SINK: (["window_start", "window_end"], ["total_sales", "total_orders"]),
+        pl.TICKET_SINK: (["user_id"], ["avg_ticket"]),
+        pl.CATEGORY_SINK: (["category"], ["views_count"]),
+        pl.PRODUCT_SALES_SINK: (["product_id", "window_start", "window_end"], ["orders_count", "product_revenue"]),
+    }
+    outputs = {name: read_archive(spark, out, [name]).drop("archive") for name in ARCHIVES}
+    for sink, (keys, values) in served.items():
+        outputs[sink] = cl.serve_latest(read_table(spark, f"{out}/{sink}"), commits, sink, keys, values)
+    outputs[pl.TOP_SINK] = cl.serve_snapshot(read_table(spark, f"{out}/{pl.TOP_SINK}"), commits, pl.TOP_SINK)
+    outputs["cart_conversions"] = spark.read.parquet(f"{out}/cart_conversions")
+    return outputs
+
+
+def stream_all_outputs(spark: SparkSession, data_dir: str, block_minutes: float = WEEK_MINUTES) -> DataFrame:
+    """All nine outputs kept together over one event stream, fed in blocks of broker time; their union.
+
+    Each output has its own table and checkpoint. If one fails, the others stop and
+    the job fails with its error; started again, all resume where they were.
+    """
+    run = new_run_dir(spark, "stream_all_outputs")
+    out, landing = f"{run}/out", f"{run}/landing"
+    blocks = land_blocks(messages(spark, data_dir), landing, block_minutes)
+    pl.run_blocks(blocks, lambda: pl.start_all(lambda: message_stream_from_files(spark, landing, None), out, AVAILABLE_NOW))
+    schema = StructType.fromDDL(ALL_OUTPUT_COLUMNS)
+    parts = []
+    for name, rows in stored_outputs(spark, out).items():
+        rows = rows.withColumn("output", F.lit(name))
+        parts.append(rows.select(*((F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+SIX_HOURS = 6 * 60
+
+
+def stream_cart_conversions_multi_batch(
+    spark: SparkSession, data_dir: str, block_minutes: float = SIX_HOURS
+) -> DataFrame:
+    """Conversion pairs of the kiosks, which upload late: those the join stream emits, and those it drops.
+
+    The stream keeps its state over one micro-batch per block of broker time. What
+    its watermark drops is worked out from the stored records, so that emitted and
+    dropped pairs together are the same however the input is cut.
+    """
+    run = new_run_dir(spark, "stream_cart_conversions_multi_batch")
+    records = messages(spark, data_dir, "kiosk_messages")
+    landing = f"{run}/landing"
+    start = lambda pipeline: [pipeline(message_stream_from_files(spark, landing, None), f"{run}/out", trigger=AVAILABLE_NOW)]
+    pl.run_blocks(land_blocks(records, landing, block_minutes), lambda: start(pl.start_cart_conversions))
+    emitted = read_or_empty(spark, f"{run}/out/cart_conversions", PAIR_COLUMNS).withColumn("status", F.lit("emitted"))
+    dropped = conversions_by_status(records, block_minutes).where("status = 'dropped'")
+    return emitted.unionByName(dropped).select("user_id", "product_id", "cart_ts", "purchase_ts", "status")
+
+
+PAIR_COLUMNS = "user_id string, product_id string, cart_ts timestamp, purchase_ts timestamp"
+
+
+def conversions_by_status(records: DataFrame, block_minutes: float) -> DataFrame:
+    """All conversion pairs of ``records`` and whether a stream in such blocks would emit or drop them."""
+    events = events_of_type(records, ADD_TO_CART, PURCHASE, keep=["broker_ts"]).where("product_id is not null")
+    events = events.select("user_id", "product_id", "event_type", "timestamp", arrival_block(block_minutes).alias("block"))
+    events = staged(events, "carts-and-purchases")
+    carts, purchases = ev.filter_cart_events(events), ev.filter_purchases(events)
+    pairs = conv.cart_conversions(carts, purchases, carry=["block"])
+    return conversion_status(pairs, carts, purchases).drop("cart_block", "purchase_block", "cart_watermark", "purchase_watermark")
+
+
+def repair_late_sales(spark: SparkSession, data_dir: str, block_minutes: float = SIX_HOURS) -> DataFrame:
+    """Correct the kiosks' sales per minute after the stream has dropped purchases that came late.
+
+    The streamed changelog is merged into a current table, which is compared with
+    the sales of all stored records. Returns the windows that were wrong.
+    """
+    run = new_run_dir(spark, "repair_late_sales")
+    records = messages(spark, data_dir, "kiosk_messages")
+    landing = f"{run}/landing"
+    start = lambda pipeline: [pipeline(message_stream_from_files(spark, landing, None), f"{run}/out", trigger=AVAILABLE_NOW)]
+    pl.run_blocks(land_blocks(records, landing, block_minutes), lambda: start(pl.start_sales_changelog))
+    log = read_table(spark, f"{run}/out/{pl.SALES_SINK}")
+    current = CurrentTable(spark, f"{run}/current", *SALES_KEYS)
+    current.merge(cl.committed_rows(log, read_commits(spark, pl.commits_path(f"{run}/out")), pl.SALES_SINK))
+    return repair_sales(current, m.sales_per_minute(events_of_type(records, PURCHASE)))

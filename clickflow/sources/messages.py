@@ -7,13 +7,17 @@ on any of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.operators.lateness import arrival_block
 from clickflow.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, SHOP_TOPICS
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def read_messages(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
     """Broker records stored as Parquet; of the five record columns, only those in use are read.
@@ -76,6 +80,22 @@ def message_stream_from_kafka(
     )
 
 
+def land_blocks(messages: DataFrame, folder: str, block_minutes: float) -> Iterator[int]:
+    """Add the records of one block of broker time after the other to ``folder``.
+
+    Yields each block's number once it is landed, so that a caller can run its
+    streams over it first: they then get the records as they once arrived. Blocks
+    are read by broker time, which prunes a table stored in that order.
+    """
+    width = dt.timedelta(minutes=block_minutes)
+    blocks = messages.select(arrival_block(block_minutes).alias("block")).distinct().orderBy("block").collect()
+    for (block,) in blocks:
+        start, end = (F.lit(EPOCH + n * width) for n in (block, block + 1))
+        own = messages.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end))
+        own.select(*MESSAGE_COLUMNS).write.mode("append").parquet(folder)
+        yield block
+
+
 def land_messages(messages: DataFrame, folder: str, files: int) -> str:
     """Write records as ``files`` Parquet files, each a contiguous slice of broker time.
 

@@ -19,7 +19,9 @@ Layout under an output root::
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -27,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clickflow.operators import conversions as conv
 from clickflow.operators import events as ev
 from clickflow.operators import metrics as m
-from clickflow.operators.ingest import valid_events
-from clickflow.schema import ARCHIVE_TYPES
+from clickflow.operators.ingest import events_of_type
+from clickflow.schema import ADD_TO_CART, ARCHIVE_TYPES, PAGE_VIEW, PURCHASE
 from clickflow.streaming import sinks
 
 SALES_SINK = "sales_per_minute"
@@ -56,10 +58,9 @@ def start_typed_archive(records: DataFrame, root: str, trigger: dict | None = No
     Other event types are stored nowhere. The three queries share the source
     definition but each reads it itself and keeps its own checkpoint.
     """
-    events = ev.event_date(valid_events(records))
     queries = []
     for archive, event_type in ARCHIVE_TYPES.items():
-        typed = ev.filter_event_type(events, event_type)
+        typed = ev.event_date(events_of_type(records, event_type))
         queries.append(
             sinks.start_archive(
                 typed, archive_path(root, archive), checkpoint_path(root, f"archive_{archive}"), trigger
@@ -76,7 +77,7 @@ def start_sales_changelog(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Sales per minute as a changelog; windows behind the watermark are released."""
-    purchases = ev.filter_purchases(valid_events(records))
+    purchases = events_of_type(records, PURCHASE)
     agg = m.sales_per_minute(purchases, watermark=watermark)
     return sinks.start_changelog(
         agg, f"{root}/{SALES_SINK}", commits_path(root), checkpoint_path(root, SALES_SINK), SALES_SINK,
@@ -91,7 +92,7 @@ def start_sales_by_product_changelog(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Orders and revenue per product and minute as a changelog, with a watermark."""
-    purchases = ev.filter_purchases(valid_events(records))
+    purchases = events_of_type(records, PURCHASE)
     agg = m.sales_by_product(purchases, watermark=watermark)
     return sinks.start_changelog(
         agg, f"{root}/{PRODUCT_SALES_SINK}", commits_path(root), checkpoint_path(root, PRODUCT_SALES_SINK),
@@ -106,7 +107,7 @@ def start_avg_ticket_changelog(
     after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Average ticket per user as a changelog; all-time state, so no row is ever late."""
-    purchases = ev.filter_purchases(valid_events(records))
+    purchases = events_of_type(records, PURCHASE)
     agg = m.avg_ticket_per_user(purchases)
     return sinks.start_changelog(
         agg, f"{root}/{TICKET_SINK}", commits_path(root), checkpoint_path(root, TICKET_SINK), TICKET_SINK,
@@ -116,7 +117,7 @@ def start_avg_ticket_changelog(
 
 def start_category_views_changelog(records: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Page views per category as a changelog; all-time state."""
-    views = ev.filter_views(valid_events(records))
+    views = events_of_type(records, PAGE_VIEW)
     agg = m.views_by_category(views)
     return sinks.start_changelog(
         agg, f"{root}/{CATEGORY_SINK}", commits_path(root), checkpoint_path(root, CATEGORY_SINK), CATEGORY_SINK,
@@ -128,7 +129,7 @@ def start_top_products_snapshot(
     records: DataFrame, root: str, n: int = 5, trigger: dict | None = None
 ) -> StreamingQuery:
     """Views per product for all time, stored as a top-``n`` snapshot after every batch."""
-    views = ev.filter_views(valid_events(records))
+    views = events_of_type(records, PAGE_VIEW)
     counts = m.views_by_product(views)
     return sinks.start_snapshot(
         counts, f"{root}/{TOP_SINK}", commits_path(root), checkpoint_path(root, TOP_SINK), TOP_SINK, n, trigger
@@ -143,9 +144,8 @@ def start_cart_conversions(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Cart-to-purchase pairs as they complete; append-only, state released behind the watermark."""
-    events = valid_events(records)
     pairs = conv.cart_conversions(
-        ev.filter_cart_events(events), ev.filter_purchases(events), horizon_minutes, watermark
+        events_of_type(records, ADD_TO_CART), events_of_type(records, PURCHASE), horizon_minutes, watermark
     )
     return sinks.start_append_table(
         pairs, f"{root}/cart_conversions", checkpoint_path(root, "cart_conversions"), trigger
@@ -160,7 +160,7 @@ def start_console_sales_monitor(
     checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Print the sales-per-minute updates of every micro-batch to the console (opt-in)."""
-    purchases = ev.filter_purchases(valid_events(records))
+    purchases = events_of_type(records, PURCHASE)
     agg = m.sales_per_minute(purchases, watermark=watermark)
     return sinks.start_console(agg, query_name, "update", trigger, checkpoint)
 
@@ -177,29 +177,56 @@ def start_all(
     ``records_factory`` builds a fresh record stream per query. Wait with
     :func:`await_all`, which stops the others and raises as soon as one fails.
     """
-    queries = start_typed_archive(records_factory(), root, trigger)
-    queries.append(start_sales_changelog(records_factory(), root, trigger=trigger))
-    queries.append(start_avg_ticket_changelog(records_factory(), root, trigger=trigger))
-    queries.append(start_category_views_changelog(records_factory(), root, trigger=trigger))
-    queries.append(start_top_products_snapshot(records_factory(), root, top_n, trigger=trigger))
-    queries.append(start_sales_by_product_changelog(records_factory(), root, trigger=trigger))
-    queries.append(start_cart_conversions(records_factory(), root, trigger=trigger))
+    starts = [
+        start_typed_archive,
+        start_sales_changelog,
+        start_avg_ticket_changelog,
+        start_category_views_changelog,
+        partial(start_top_products_snapshot, n=top_n),
+        start_sales_by_product_changelog,
+        start_cart_conversions,
+    ]
     if console:
-        monitor = start_console_sales_monitor(
-            records_factory(), trigger=trigger, checkpoint=checkpoint_path(root, "console")
+        starts.append(
+            lambda records, root, trigger: start_console_sales_monitor(
+                records, trigger=trigger, checkpoint=checkpoint_path(root, "console")
+            )
         )
-        queries.append(monitor)
+    queries: list[StreamingQuery] = []
+    try:
+        for start in starts:
+            started = start(records_factory(), root, trigger=trigger)
+            queries += started if isinstance(started, list) else [started]
+    except Exception:
+        stop_all(queries)
+        raise
     return queries
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the rest and raise its error."""
+def stop_all(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        if query.isActive:
+            query.stop()
+
+
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.1) -> None:
+    """Wait for every query; as soon as one fails, stop the rest and raise its error."""
+    running = list(queries)
     try:
-        running = list(queries)
         while running:
-            running = [q for q in running if not q.awaitTermination(1)]
-    except Exception:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-        raise
+            for query in [q for q in running if not q.isActive]:
+                query.awaitTermination()  # returns at once, or raises what ended the query
+                running.remove(query)
+            time.sleep(poll_seconds)
+    finally:
+        stop_all(running)
+
+
+def run_blocks(blocks: Iterable, start: Callable[[], list[StreamingQuery]]) -> None:
+    """Run streams block by block: every query finishes a block before the next one lands.
+
+    ``blocks`` lands one block per step (:func:`clickflow.sources.messages.land_blocks`).
+    ``start`` begins all queries, which resume from their checkpoints each time.
+    """
+    for _ in blocks:
+        await_all(start())

@@ -19,6 +19,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.operators.metrics import rank_rows
@@ -74,11 +75,12 @@ class ChangelogWriter:
 
 
 class SnapshotWriter:
-    """``foreachBatch`` function that stores a ranked top-``n`` snapshot of the full aggregate.
+    """``foreachBatch`` function that stores a ranked top-``n`` snapshot of all counts.
 
-    Used with ``complete`` output mode: every batch sees all counts, ranks them with
-    a top-k (no full sort) and writes the ``n`` rows under the batch's own folder,
-    then commits. The previous snapshot stays readable until the new one commits.
+    Every batch brings the counts that changed. Counts only grow, so whatever is
+    neither in the batch nor in the snapshot before still has no place; the new
+    snapshot is the top of these two. It is written under the batch's own folder,
+    then committed; the previous snapshot stays readable until then.
     """
 
     def __init__(self, path: str, commits_path: str, sink: str = "top_products", n: int = 5):
@@ -87,9 +89,13 @@ class SnapshotWriter:
         self.sink = sink
         self.n = n
 
-    def __call__(self, counts: DataFrame, batch_id: int) -> None:
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        counts = changed.select("product_id", "views_count")
+        if batch_id:
+            before = changed.sparkSession.read.schema(counts.schema).parquet(batch_path(self.path, batch_id - 1))
+            counts = counts.unionByName(before).groupBy("product_id").agg(F.max("views_count").alias("views_count"))
         rank_rows(counts, self.n).write.mode("overwrite").parquet(batch_path(self.path, batch_id))
-        write_commit_marker(counts.sparkSession, self.commits_path, self.sink, batch_id)
+        write_commit_marker(changed.sparkSession, self.commits_path, self.sink, batch_id)
 
 
 def start_changelog(
@@ -122,9 +128,9 @@ def start_snapshot(
     n: int = 5,
     trigger: Trigger | None = None,
 ) -> StreamingQuery:
-    """Run a streaming count in ``complete`` mode, storing a top-``n`` snapshot per batch."""
+    """Run a streaming count in ``update`` mode, storing a top-``n`` snapshot per batch."""
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(SnapshotWriter(path, commits_path, sink, n))
     )
