@@ -1,8 +1,8 @@
 """Batch maintenance of the date-partitioned event archives.
 
 The batch writer lays the three archives out as the streaming archive does,
-``<root>/archive=<name>/fecha=<date>/``, in a single pass over the events
-(partitioned by archive and date). Reads by date range prune partitions.
+``<root>/archive=<name>/fecha=<date>/batch_id=<n>/``, in a single pass over the
+events. Reads by date range prune partitions.
 
 Library operations:
 
@@ -19,28 +19,27 @@ records in a fresh run folder and apply one operation to it.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.functions.dates import utc_date
+from clickflow.functions.wire import encode_payload
 from clickflow.operators import events as ev
 from clickflow.operators import metrics as m
-from clickflow.operators.ingest import valid_events
+from clickflow.operators.ingest import events_of_type, valid_events
 from clickflow.plans.batch import messages
 from clickflow.schema import ARCHIVE_TOPICS, ARCHIVE_TYPES, ARCHIVES, PARTITION_COLUMN
 from clickflow.session import new_run_dir
 from clickflow.sources.archive import (
     ARCHIVE_COLUMNS,
-    BACKFILL_SCHEMA,
+    BATCH_COLUMN,
     DateLike,
+    NO_STREAM,
     as_date,
-    backfill_log,
-    backfill_path,
     date_range_filter,
     read_archive,
 )
-from clickflow.functions.wire import encode_payload
 
 # Rows per file that compaction aims at (about 64 MB of typical events).
 DEFAULT_ROWS_PER_FILE = 250_000
@@ -70,9 +69,10 @@ def write_archives(rows: DataFrame, root: str) -> None:
     over several tasks instead of sending a whole day to one.
     """
     (
-        rows.hint("rebalance", "archive", PARTITION_COLUMN)
+        rows.withColumn(BATCH_COLUMN, F.lit(NO_STREAM))
+        .hint("rebalance", "archive", PARTITION_COLUMN)
         .write.mode("errorifexists")
-        .partitionBy("archive", PARTITION_COLUMN)
+        .partitionBy("archive", PARTITION_COLUMN, BATCH_COLUMN)
         .parquet(root)
     )
 
@@ -80,17 +80,21 @@ def write_archives(rows: DataFrame, root: str) -> None:
 def backfill_archives(events: DataFrame, root: str, from_date: DateLike, to_date: DateLike) -> DataFrame:
     """Recompute the archive rows with fecha in the range and replace exactly those dates.
 
-    Dates in the range without new rows become empty, other dates stay as they
-    are, and a rerun leaves the same table. This also works on archives that a
-    stream writes. An interrupted backfill changes nothing. Returns the new rows.
+    The new rows are stored first; then Spark overwrites one date of one archive
+    after the other. Dates without new rows become empty, others are not touched. A
+    rerun leaves the same tables, also after a backfill that broke off. Works on
+    streamed archives; backfill dates whose micro-batches are finished. Returns the new rows.
     """
     spark = events.sparkSession
-    started = dt.datetime.now(dt.timezone.utc)
-    folder = uuid.uuid4().hex
-    rows = archive_rows(events).where(date_range_filter(from_date, to_date))
-    write_archives(rows, backfill_path(root, folder))
-    entry = spark.createDataFrame([(folder, as_date(from_date), as_date(to_date), started)], BACKFILL_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(backfill_log(root))
+    new = f"{new_run_dir(spark, 'backfill')}/archive"
+    write_archives(archive_rows(events).where(date_range_filter(from_date, to_date)), new)
+    rows = read_archive(spark, new)
+    stored = read_archive(spark, root, ARCHIVES, from_date, to_date)
+    dates = stored.unionByName(rows).select("archive", PARTITION_COLUMN).distinct().orderBy("archive", PARTITION_COLUMN)
+    for archive, date in dates.collect():
+        own = read_archive(spark, new, [archive], date, date).drop("archive", PARTITION_COLUMN)
+        partition = f"{root}/archive={archive}/{PARTITION_COLUMN}={date}"
+        own.withColumn(BATCH_COLUMN, F.lit(NO_STREAM)).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(partition)
     return rows
 
 
@@ -119,8 +123,9 @@ def compact_archives(
     (
         placed.repartition("archive", PARTITION_COLUMN, "_slot")
         .drop("_files", "_slot")
+        .withColumn(BATCH_COLUMN, F.lit(NO_STREAM))
         .write.mode("errorifexists")
-        .partitionBy("archive", PARTITION_COLUMN)
+        .partitionBy("archive", PARTITION_COLUMN, BATCH_COLUMN)
         .parquet(target_root)
     )
     return read_archive(spark, target_root)
@@ -186,9 +191,13 @@ def publish_to_topics(events: DataFrame, folder: str) -> DataFrame:
 # Jobs over a data folder -----------------------------------------------------
 
 
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive_rows(events_of_type(messages(spark, data_dir), *ARCHIVE_TYPES.values()))
+
+
 def _build_archive(spark: SparkSession, data_dir: str, run: str) -> str:
     root = f"{run}/archive"
-    write_archives(archive_rows(valid_events(messages(spark, data_dir))), root)
+    write_archives(_rows(spark, data_dir), root)
     return root
 
 
@@ -202,10 +211,8 @@ def read_archive_dates(
 
 
 def archive_rows_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored events per archive and date partition."""
-    run = new_run_dir(spark, "archive_rows_per_date")
-    root = _build_archive(spark, data_dir, run)
-    return read_archive(spark, root).groupBy("archive", PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+    """Events per archive and date partition, counted without storing them."""
+    return _rows(spark, data_dir).groupBy("archive", PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def archive_sales_per_minute(
@@ -219,26 +226,26 @@ def archive_sales_per_minute(
 
 
 def backfill_archive_dates(
-    spark: SparkSession, data_dir: str, from_date: DateLike = "2026-03-10", to_date: DateLike = "2026-03-12"
+    spark: SparkSession, data_dir: str, from_date: DateLike = None, to_date: DateLike = None, days: int = 3
 ) -> DataFrame:
-    """Rebuild the archive dates of a range from the raw records; returns the range's rows as stored."""
+    """Rebuild the archive dates of a range from the raw records; returns the range's rows as stored.
+
+    By default the range ends on the last day that brought records and has ``days`` days.
+    """
     run = new_run_dir(spark, "backfill_archive_dates")
+    records = messages(spark, data_dir)
+    last = as_date(to_date) or records.agg(utc_date(F.max("broker_ts"))).first()[0] or dt.date.today()
+    first = as_date(from_date) or last - dt.timedelta(days=days - 1)
     root = _build_archive(spark, data_dir, run)
-    backfill_archives(valid_events(messages(spark, data_dir)), root, from_date, to_date)
-    return read_archive(spark, root, ARCHIVES, from_date, to_date)
+    backfill_archives(events_of_type(records, *ARCHIVE_TYPES.values()), root, first, last)
+    return read_archive(spark, root, ARCHIVES, first, last)
 
 
-def compact_archive_partitions(spark: SparkSession, data_dir: str, small_files: int = 16) -> DataFrame:
-    """Write the archive as many small files per date, compact it, return the compacted rows."""
+def compact_archive_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archive as it is scanned, many tasks adding to each date; compact it, return the compacted rows."""
     run = new_run_dir(spark, "compact_archive_partitions")
     source = f"{run}/archive"
-    rows = archive_rows(valid_events(messages(spark, data_dir)))
-    (
-        rows.repartition(small_files)
-        .write.mode("errorifexists")
-        .partitionBy("archive", PARTITION_COLUMN)
-        .parquet(source)
-    )
+    _rows(spark, data_dir).write.partitionBy("archive", PARTITION_COLUMN).parquet(source)
     return compact_archives(spark, source, f"{run}/compacted")
 
 

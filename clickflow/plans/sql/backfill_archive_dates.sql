@@ -4,4 +4,6 @@ SELECT CASE event_type WHEN 'purchase' THEN 'orders' WHEN 'page_view' THEN 'view
        CAST(timezone('UTC', "timestamp") AS DATE) AS fecha
 FROM valid
 WHERE event_type IN ('purchase', 'page_view', 'add_to_cart')
-  AND CAST(timezone('UTC', "timestamp") AS DATE) BETWEEN DATE '2026-03-10' AND DATE '2026-03-12'
+  AND CAST(timezone('UTC', "timestamp") AS DATE) 
+      BETWEEN (SELECT CAST(timezone('UTC', max(broker_ts)) AS DATE) - 2 FROM shop_messages)
+          AND (SELECT CAST(timezone('UTC', max(broker_ts)) AS DATE) FROM shop_messages)

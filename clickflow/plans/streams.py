@@ -27,9 +27,9 @@ from clickflow.operators.ingest import events_of_type, valid_events
 from clickflow.operators.lateness import arrival_block, conversion_status
 from clickflow.plans.batch import messages
 from clickflow.plans.serving import SALES_KEYS, CurrentTable, repair_sales
-from clickflow.schema import ADD_TO_CART, ARCHIVES, EVENT_FIELDS, PARTITION_COLUMN, PURCHASE, SHOP_TOPICS
+from clickflow.schema import ADD_TO_CART, ARCHIVES, EVENT_FIELDS, PURCHASE, SHOP_TOPICS
 from clickflow.session import new_run_dir
-from clickflow.sources.archive import ARCHIVE_SCHEMA, read_archive
+from clickflow.sources.archive import read_archive
 from clickflow.sources.messages import land_blocks, land_messages, message_stream_from_files
 from clickflow.sources.tables import read_commits, read_or_empty, read_table, staged
 from clickflow.streaming import pipelines as pl
@@ -91,13 +91,7 @@ def typed_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _land(spark, data_dir, run)
     out = f"{run}/out"
     _run(pl.start_typed_archive(_in_batches(spark, landing), out, AVAILABLE_NOW))
-    parts = [
-        spark.read.schema(ARCHIVE_SCHEMA)
-        .parquet(pl.archive_path(out, a))
-        .select(F.lit(a).alias("archive"), *EVENT_FIELDS, PARTITION_COLUMN)
-        for a in ARCHIVES
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return read_archive(spark, out)
 
 
 def stream_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

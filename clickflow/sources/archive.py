@@ -5,17 +5,15 @@ and ``<root>/archive=cart``, each partitioned by ``fecha``. A date range becomes
 partition column, which Spark turns into partition pruning: folders outside the
 range are never listed or opened.
 
-A backfill adds a folder of its own below ``<root>/_backfills`` and, once that is
-complete, an entry in ``<root>/_backfill_log``. Its rows then stand for all that
-was archived before for its dates. No archived file is changed, so a stream can
-go on appending to the same archive.
+Below each date, every writer has a folder ``batch_id=<n>`` of its own: one per
+micro-batch of a stream, and one for what was written in batch. A retried
+micro-batch replaces its own folder, a backfill the whole date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +26,9 @@ ARCHIVE_SCHEMA = T.StructType(
     list(EVENT_SCHEMA.fields) + [T.StructField(PARTITION_COLUMN, T.DateType(), True)]
 )
 
-BACKFILL_SCHEMA = "folder string, from_date date, to_date date, started_at timestamp"
-
-# Stored files have this column by themselves; a table without files needs it declared.
-_FILE_TIME = T.StructType([T.StructField("file_modification_time", T.TimestampType())])
-_EMPTY_SCHEMA = T.StructType([*ARCHIVE_SCHEMA.fields, T.StructField("_metadata", _FILE_TIME)])
+# Partition of a date that holds what one writer stored, and its value for rows written in batch.
+BATCH_COLUMN = "batch_id"
+NO_STREAM = -1
 
 ARCHIVE_COLUMNS = ["archive", *EVENT_FIELDS, PARTITION_COLUMN]
 
@@ -56,34 +52,14 @@ def date_range_filter(from_date: DateLike, to_date: DateLike, column: str = PART
     return cond
 
 
-def backfill_log(root: str) -> str:
-    return f"{root}/_backfill_log"
-
-
-def backfill_path(root: str, folder: str) -> str:
-    return f"{root}/_backfills/{folder}"
-
-
 def read_archive_table(
     spark: SparkSession, root: str, archive: str, from_date: DateLike = None, to_date: DateLike = None
 ) -> DataFrame:
-    """One archive's rows with fecha in the range; none if nothing was archived yet.
-
-    Dates that were backfilled show the newest backfill's rows and what was
-    appended after it began.
-    """
-    log = read_or_empty(spark, backfill_log(root), BACKFILL_SCHEMA)
-    backfills = log.orderBy("started_at", "folder").collect()
-    layers = []
-    for number, folder in enumerate([root, *(backfill_path(root, b["folder"]) for b in backfills)]):
-        rows = read_or_empty(spark, f"{folder}/archive={archive}", _EMPTY_SCHEMA)
-        for later in backfills[number:]:
-            outside = ~date_range_filter(later["from_date"], later["to_date"])
-            if number == 0:
-                outside = outside | (F.col("_metadata.file_modification_time") > F.lit(later["started_at"]))
-            rows = rows.where(outside)
-        layers.append(rows.select(*[F.col(f.name).cast(f.dataType) for f in ARCHIVE_SCHEMA]))
-    return reduce(DataFrame.unionByName, layers).where(date_range_filter(from_date, to_date))
+    """One archive's rows with fecha in the range; none if nothing was archived yet."""
+    rows = read_or_empty(spark, f"{root}/archive={archive}", ARCHIVE_SCHEMA)
+    return rows.where(date_range_filter(from_date, to_date)).select(
+        *[F.col(f.name).cast(f.dataType) for f in ARCHIVE_SCHEMA]
+    )
 
 
 def read_archive(

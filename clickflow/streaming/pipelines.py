@@ -7,7 +7,7 @@ output has its own checkpoint, so each restarts independently.
 
 Layout under an output root::
 
-    archive=orders/fecha=.../      event archives (file sink, exactly once)
+    archive=orders/fecha=.../      event archives (foreachBatch, overwrite per date and batch)
     archive=views/ ... archive=cart/
     sales_per_minute/batch_id=N/   changelogs (foreachBatch, overwrite per batch)
     orders_avg_ticket/ views_by_category/ sales_by_product/

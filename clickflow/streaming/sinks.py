@@ -8,9 +8,9 @@ committed_at)`` is written under ``<commits>/sink=<name>/batch_id=<N>/``. Reader
 count a batch only when its marker exists, so they never see a half-written
 batch; :mod:`clickflow.operators.changelog` serves the current values.
 
-The event archives use Spark's Parquet file sink in ``append`` mode, which logs
-committed files under ``_spark_metadata``; together with the query checkpoint a
-restart neither loses nor repeats rows.
+The event archives are written the same way, each micro-batch under its dates.
+Join pairs use Spark's Parquet file sink, which logs committed files; together
+with the query checkpoint a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.operators.metrics import rank_rows
 from clickflow.schema import PARTITION_COLUMN
+from clickflow.sources.archive import BATCH_COLUMN
 from clickflow.sources.tables import COMMITS_SCHEMA
 
 Trigger = dict
@@ -137,17 +138,31 @@ def start_snapshot(
     return _apply_trigger(writer, trigger).start()
 
 
+class ArchiveWriter:
+    """``foreachBatch`` function that adds each batch's events to their dates.
+
+    A batch has a folder of its own below every date, so a retry replaces what the
+    first attempt stored, and a backfill can overwrite the date.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION_COLUMN, BATCH_COLUMN)
+            .parquet(self.path)
+        )
+
+
 def start_archive(
     events: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
     """Append events (with their ``fecha``) to a date-partitioned Parquet archive."""
-    writer = (
-        events.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(PARTITION_COLUMN)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ArchiveWriter(path))
     return _apply_trigger(writer, trigger).start()
 
 

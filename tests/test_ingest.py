@@ -31,6 +31,8 @@ PAYLOADS = [
     (None, "malformed"),
     (b'\xff\xfe{"user_id":1,"event_type":"purchase","timestamp":"2024-01-01"}', "malformed"),
     ("[]", "malformed"),
+    ('{"user_id":7,"event_type":"purchase","timestamp":"2024-01-01"}],"z":[1', "malformed"),
+    ('{"user_id":7,"event_type":"purchase","timestamp":"2024-01-01"}],"v":[{"user_id":1}', "malformed"),
     ("42", "malformed"),
     ('"purchase"', "malformed"),
     ("{'user_id':7,'event_type':'purchase','timestamp':'2024-01-01'}", "malformed"),

@@ -18,7 +18,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_payload_parsed_once(spark, sf001):
     for df in (batch.valid_events(spark, sf001), batch.sales_per_minute(spark, sf001), batch.encode_events(spark, sf001)):
         plan = physical(df)
-        assert plan.count("from_json(") == 1, plan
+        # The other parse only looks at payloads that hold a closing bracket.
+        assert plan.count("from_json(StructField(v,ArrayType(") == 1 and plan.count("from_json(") == 2, plan
         assert plan.count("regexp_replace(") == 1, plan
 
 
@@ -55,3 +56,14 @@ def test_archive_range_read_prunes_partitions(spark, sf001):
     df = archive.archive_sales_per_minute(spark, sf001, "2026-03-02", "2026-03-02")
     plan = physical(df)
     assert "PartitionFilters: [isnotnull(fecha" in plan
+
+
+def test_types_are_filtered_before_times_are_parsed(spark, sf001):
+    plan = physical(batch.sales_per_minute(spark, sf001))
+    # Operators are printed from the last to the first.
+    assert plan.index("_ts_parts") < plan.index("= purchase)") < plan.index("from_json(")
+
+
+def test_conversions_join_stored_events_that_were_decoded_once(spark, sf001):
+    plan = physical(batch.cart_conversions(spark, sf001))
+    assert "from_json(" not in plan and "carts-and-purchases" in plan
