@@ -33,13 +33,16 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of each near-duplicate group.
+    """Keeps one document of each near-duplicate group, that with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` count as one document; rows without one all stay.
+    Different texts that share a ``doc_id`` are documents of their own; rows that
+    agree in both are one. Rows without ``doc_id`` come last.
     """
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return first.unionByName(docs.where("doc_id is null"))
+    last = F.lit((1 << 63) - 1)
+    key = F.struct(F.coalesce("doc_id", last).alias("id"), F.xxhash64("text").alias("text"))
+    keys = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
+    kept = keys.where("doc_id = component_id").select(F.col("doc_id").alias("kept"))
+    return docs.withColumn("kept", key).join(kept, "kept", "left_semi").dropDuplicates(["kept"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
