@@ -61,3 +61,12 @@ def decode_payload(payload: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the text parses as a JSON object under the same strict options."""
     return _parse_object(text, "STRUCT<_probe: STRING>").isNotNull()
+
+
+def payload_fields(payload: Column) -> Column:
+    """Map of all top-level payload fields to their values (variants); null for a malformed payload.
+
+    A field that occurs twice has two entries. Repeated fields inside a value need
+    the setting ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    return _parse_object(payload_text(payload), "MAP<STRING,VARIANT>")

@@ -84,6 +84,39 @@ def daily_sales(purchases: DataFrame) -> DataFrame:
     )
 
 
+REPORT_LEVELS = {
+    "store": [PARTITION_COLUMN, "province", "city", "store_id"],
+    "city": [PARTITION_COLUMN, "province", "city"],
+    "province": [PARTITION_COLUMN, "province"],
+    "date": [PARTITION_COLUMN],
+}
+
+
+def store_sales_report(purchases: DataFrame) -> DataFrame:
+    """Daily sales, orders and buyers per store, with subtotals per city, province and date.
+
+    ``level`` names what a row stands for; columns that its level does not group by
+    are null, while an unknown store is a null of level ``store``. A buyer counts
+    once in every group, so buyers of a level do not add up to those of the next.
+    All levels come from one pass, combined per group and user before the shuffle.
+    """
+    columns = REPORT_LEVELS["store"]
+    # One bit per column that a level leaves out, the last column's being the lowest.
+    bits = {2 ** (len(columns) - len(own)) - 1: name for name, own in REPORT_LEVELS.items()}
+    names = F.create_map(*(F.lit(x) for pair in bits.items() for x in pair))
+    return (
+        purchases.withColumn(PARTITION_COLUMN, utc_date(F.col("timestamp")))
+        .groupingSets([[F.col(c) for c in own] for own in REPORT_LEVELS.values()], *columns)
+        .agg(
+            F.grouping_id().cast("int").alias("left_out"),
+            F.sum("price").alias("total_sales"),
+            F.count(F.lit(1)).alias("total_orders"),
+            F.count_distinct("user_id").alias("buyers"),
+        )
+        .select(names[F.col("left_out")].alias("level"), *columns, "total_sales", "total_orders", "buyers")
+    )
+
+
 def avg_ticket_per_user(purchases: DataFrame) -> DataFrame:
     """Mean non-null purchase price per user over all time; user ids are exact text."""
     return purchases.groupBy("user_id").agg(F.avg("price").alias("avg_ticket"))

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.operators import conversions as conv
 from clickflow.operators import events as ev
 from clickflow.operators import ingest
+from clickflow.operators import inventory
 from clickflow.operators import lateness as late
 from clickflow.operators import metrics as m
+from clickflow.operators import sessions
 from clickflow.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
 from clickflow.session import ensure_utc
 from clickflow.sources.messages import read_messages
@@ -29,6 +31,11 @@ def messages(spark: SparkSession, data_dir: str, table: str = "shop_messages") -
     return read_messages(spark, f"{data_dir}/{table}.parquet")
 
 
+def all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the shop and of the kiosks together."""
+    return messages(spark, data_dir).unionByName(messages(spark, data_dir, "kiosk_messages"))
+
+
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.valid_events(messages(spark, data_dir))
 
@@ -158,7 +165,22 @@ def late_purchases(
 
 
 def view_cart_purchase_funnel(spark: SparkSession, data_dir: str, horizon_minutes: float = 20) -> DataFrame:
-    records = messages(spark, data_dir).unionByName(messages(spark, data_dir, "kiosk_messages"))
-    return conv.view_cart_purchase_funnel(
-        ingest.events_of_type(records, PAGE_VIEW, ADD_TO_CART, PURCHASE), horizon_minutes
-    )
+    events = ingest.events_of_type(all_messages(spark, data_dir), PAGE_VIEW, ADD_TO_CART, PURCHASE)
+    return conv.view_cart_purchase_funnel(events, horizon_minutes)
+
+
+def user_sessions(
+    spark: SparkSession, data_dir: str, pause_minutes: float = sessions.DEFAULT_PAUSE_MINUTES
+) -> DataFrame:
+    slots = sessions.activity_slots(ingest.valid_events(all_messages(spark, data_dir)), pause_minutes)
+    return sessions.user_sessions(staged(slots, "activity-slots"), pause_minutes)
+
+
+def store_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return m.store_sales_report(ingest.events_of_type(all_messages(spark, data_dir), PURCHASE))
+
+
+def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Producers may repeat a field inside a nested object; such payloads count too.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return inventory.payload_field_inventory(all_messages(spark, data_dir))
