@@ -171,3 +171,24 @@ def view_cart_purchase_funnel(events: DataFrame, horizon_minutes: float = DEFAUL
             F.count_if(soon("bought_cart_at")).alias("purchased"),
         )
     )
+
+
+def unconverted_carts(
+    carts: DataFrame, purchases: DataFrame, horizon_minutes: float = DEFAULT_HORIZON_MINUTES
+) -> DataFrame:
+    """Cart adds that no purchase of the same user and product follows within the horizon, bounds inclusive.
+
+    Repeated cart adds all stay. Both sides meet per bucket of time, as in the
+    conversion join, so a busy user is spread over many tasks.
+    """
+    horizon = round(horizon_minutes * 60_000_000)
+    own = _bucket(F.col("timestamp"), horizon)
+    bought = purchases.select(
+        F.col("user_id").alias("buyer"),
+        F.col("product_id").alias("bought"),
+        F.unix_micros("timestamp").alias("bought_at"),
+        F.explode(F.array(own, own - 1)).alias("bought_bucket"),
+    )
+    wait = F.col("bought_at") - F.unix_micros("timestamp")
+    same = (F.col("user_id") == F.col("buyer")) & (F.col("product_id") == F.col("bought")) & (own == F.col("bought_bucket"))
+    return carts.join(bought, same & wait.between(0, horizon), "left_anti")

@@ -17,13 +17,11 @@ from clickflow.operators import inventory
 from clickflow.operators import lateness as late
 from clickflow.operators import metrics as m
 from clickflow.operators import sessions
-from clickflow.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
+from clickflow.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE, RECORD_KEYS
 from clickflow.session import ensure_utc
 from clickflow.sources.messages import read_messages
 from clickflow.sources.tables import staged
 
-RECORD_KEYS = ["topic", "kafka_partition", "kafka_offset"]
-
 
 def messages(spark: SparkSession, data_dir: str, table: str = "shop_messages") -> DataFrame:
     """A table of broker records of a data folder, in a UTC session."""

@@ -13,11 +13,12 @@ micro-batch, so the stored changelog is built over several batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from clickflow.operators import changelog as cl
 from clickflow.operators import conversions as conv
@@ -27,13 +28,23 @@ from clickflow.operators.ingest import events_of_type, valid_events
 from clickflow.operators.lateness import arrival_block, conversion_status
 from clickflow.plans.batch import messages
 from clickflow.plans.serving import SALES_KEYS, CurrentTable, repair_sales
-from clickflow.schema import ADD_TO_CART, ARCHIVES, EVENT_FIELDS, PURCHASE, SHOP_TOPICS
+from clickflow.schema import (
+    ADD_TO_CART,
+    ARCHIVES,
+    EVENT_FIELDS,
+    MESSAGE_COLUMNS,
+    MESSAGE_SCHEMA,
+    PARTITION_COLUMN,
+    PURCHASE,
+    SHOP_TOPICS,
+)
 from clickflow.session import new_run_dir
 from clickflow.sources.archive import read_archive
 from clickflow.sources.messages import land_blocks, land_messages, message_stream_from_files
 from clickflow.sources.tables import read_commits, read_or_empty, read_table, staged
 from clickflow.streaming import pipelines as pl
 from clickflow.streaming import sinks
+from clickflow.streaming.abandoned import read_abandoned
 
 AVAILABLE_NOW = {"availableNow": True}
 MICRO_BATCHES = 4
@@ -298,3 +309,38 @@ def repair_late_sales(spark: SparkSession, data_dir: str, block_minutes: float =
     current = CurrentTable(spark, f"{run}/current", *SALES_KEYS)
     current.merge(cl.committed_rows(log, read_commits(spark, pl.commits_path(f"{run}/out")), pl.SALES_SINK))
     return repair_sales(current, m.sales_per_minute(events_of_type(records, PURCHASE)))
+
+
+def arrivals(records: DataFrame, folder: str, block_minutes: float = WEEK_MINUTES) -> Iterator[int | None]:
+    """Land every record once, block by block, and then all further copies, as when old segments are delivered again."""
+    counted = staged(records.groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), "records")
+    yield from land_blocks(counted, folder, block_minutes)
+    again = counted.where("copies > 1").withColumn("copy", F.explode(F.sequence(F.lit(2).cast("long"), "copies")))
+    again.select(*MESSAGE_COLUMNS).write.mode("append").parquet(folder)
+    yield None
+
+
+def stream_raw_message_archive(
+    spark: SparkSession, data_dir: str, block_minutes: float = WEEK_MINUTES
+) -> DataFrame:
+    """Every broker record stored once by date, byte for byte, though copies of old records arrive at the end."""
+    run = new_run_dir(spark, "stream_raw_message_archive")
+    landing, out = f"{run}/landing", f"{run}/out"
+    start = lambda: [pl.start_raw_archive(message_stream_from_files(spark, landing, None), out, AVAILABLE_NOW)]
+    pl.run_blocks(arrivals(messages(spark, data_dir), landing, block_minutes), start)
+    return read_raw_archive(spark, out)
+
+
+def read_raw_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The stored records with their date."""
+    schema = StructType([*MESSAGE_SCHEMA, StructField(PARTITION_COLUMN, DateType())])
+    return read_or_empty(spark, f"{root}/records", schema).select(*(F.col(f.name).cast(f.dataType) for f in schema))
+
+
+def stream_abandoned_carts(spark: SparkSession, data_dir: str, block_minutes: float = SIX_HOURS) -> DataFrame:
+    """The kiosks' abandoned carts after the last record, though whole visits are uploaded hours late."""
+    run = new_run_dir(spark, "stream_abandoned_carts")
+    landing, out = f"{run}/landing", f"{run}/out"
+    start = lambda: [pl.start_abandoned_carts(message_stream_from_files(spark, landing, None), out, trigger=AVAILABLE_NOW)]
+    pl.run_blocks(land_blocks(messages(spark, data_dir, "kiosk_messages"), landing, block_minutes), start)
+    return read_abandoned(spark, f"{out}/abandoned_carts")

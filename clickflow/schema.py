@@ -62,6 +62,8 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
+# What identifies a record; rows equal in these are copies of it.
+RECORD_KEYS = ["topic", "kafka_partition", "kafka_offset"]
 
 # Event types the jobs act on, and the topic each type is published to.
 PURCHASE = "purchase"

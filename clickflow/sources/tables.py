@@ -23,7 +23,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
 

@@ -13,6 +13,8 @@ Layout under an output root::
     orders_avg_ticket/ views_by_category/ sales_by_product/
     top_products/batch_id=N/       top-N snapshots
     cart_conversions/              join pairs (file sink, append)
+    records/fecha=.../             raw broker records, once each
+    abandoned_carts/               cart events by date, and the current list
     _commits/sink=.../batch_id=N/  commit markers
     _checkpoints/<query>/          one checkpoint per query
 """
@@ -24,14 +26,17 @@ from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickflow.functions.dates import utc_date
 from clickflow.operators import conversions as conv
 from clickflow.operators import events as ev
 from clickflow.operators import metrics as m
 from clickflow.operators.ingest import events_of_type
-from clickflow.schema import ADD_TO_CART, ARCHIVE_TYPES, PAGE_VIEW, PURCHASE
+from clickflow.schema import ADD_TO_CART, ARCHIVE_TYPES, PAGE_VIEW, PARTITION_COLUMN, PURCHASE
 from clickflow.streaming import sinks
+from clickflow.streaming.abandoned import AbandonedCarts
 
 SALES_SINK = "sales_per_minute"
 TICKET_SINK = "orders_avg_ticket"
@@ -69,6 +74,21 @@ def start_typed_archive(records: DataFrame, root: str, trigger: dict | None = No
     return queries
 
 
+def start_raw_archive(records: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep every broker record, readable or not, by the date on which the broker stored it."""
+    dated = records.withColumn(PARTITION_COLUMN, utc_date(F.col("broker_ts")))
+    return sinks.start_record_archive(dated, f"{root}/records", checkpoint_path(root, "records"), trigger)
+
+
+def start_abandoned_carts(
+    records: DataFrame, root: str, after_minutes: float = conv.DEFAULT_HORIZON_MINUTES, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the current list of cart adds without a purchase in time; see :class:`AbandonedCarts`."""
+    return sinks.start_batches(
+        records, AbandonedCarts(f"{root}/abandoned_carts", after_minutes), checkpoint_path(root, "abandoned_carts"), trigger
+    )
+
+
 def start_sales_changelog(
     records: DataFrame,
     root: str,

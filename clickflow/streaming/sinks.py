@@ -21,11 +21,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickflow.operators.metrics import rank_rows
-from clickflow.schema import PARTITION_COLUMN
+from clickflow.schema import PARTITION_COLUMN, RECORD_KEYS
 from clickflow.sources.archive import BATCH_COLUMN
-from clickflow.sources.tables import COMMITS_SCHEMA
+from clickflow.sources.tables import COMMITS_SCHEMA, read_or_empty
 
 Trigger = dict
 # The console sink has no setting for "all"; this is the largest number it takes.
@@ -158,12 +159,44 @@ class ArchiveWriter:
         )
 
 
+class RecordWriter(ArchiveWriter):
+    """``foreachBatch`` function that archives broker records by date, each of them once.
+
+    A record may be delivered again at any time. Its copies carry the same broker
+    time, so a batch is compared with the keys stored under its own dates only;
+    no state is kept, however far back copies reach.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        keys = [PARTITION_COLUMN, *RECORD_KEYS]
+        dates = [row[0] for row in batch.select(PARTITION_COLUMN).distinct().collect()]
+        schema = StructType([*batch.schema.fields, StructField(BATCH_COLUMN, LongType())])
+        stored = read_or_empty(batch.sparkSession, self.path, schema)
+        # A retried batch must not find what its first attempt stored.
+        stored = stored.where(F.col(PARTITION_COLUMN).isin(dates) & (F.col(BATCH_COLUMN) < batch_id)).select(*keys)
+        super().__call__(batch.dropDuplicates(keys).join(stored, keys, "left_anti"), batch_id)
+
+
+def start_batches(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Hand every micro-batch of ``rows`` to ``write``, which must give the same result when a batch is retried."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _apply_trigger(writer, trigger).start()
+
+
+def start_record_archive(
+    records: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Store broker records (with their ``fecha``) once each in a date-partitioned Parquet archive."""
+    return start_batches(records, RecordWriter(path), checkpoint, trigger)
+
+
 def start_archive(
     events: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
     """Append events (with their ``fecha``) to a date-partitioned Parquet archive."""
-    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ArchiveWriter(path))
-    return _apply_trigger(writer, trigger).start()
+    return start_batches(events, ArchiveWriter(path), checkpoint, trigger)
 
 
 def start_append_table(
