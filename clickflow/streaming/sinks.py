@@ -16,7 +16,7 @@ with the query checkpoint a restart neither loses nor repeats rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +49,30 @@ def write_commit_marker(spark, commits_path: str, sink: str, batch_id: int) -> N
     marker.coalesce(1).write.mode("overwrite").parquet(f"{commits_path}/sink={sink}/batch_id={int(batch_id)}")
 
 
+def restored_sink(sink: str) -> str:
+    """Name under which batches are marked that a repair, not the stream, added to ``sink``."""
+    return f"{sink}.restored"
+
+
+def restored_batches(spark, commits_path: str, sink: str) -> list[int]:
+    """Numbers of the batches that repairs added to ``sink``."""
+    markers = read_or_empty(spark, f"{commits_path}/sink={restored_sink(sink)}", "batch_id long")
+    return [int(row[0]) for row in markers.select("batch_id").collect()]
+
+
+def free_number(batch_id: int, restored: Iterable[int]) -> int:
+    """Number under which a stream stores its batch ``batch_id``, skipping those that repairs have taken."""
+    for taken in sorted(restored):
+        batch_id += taken <= batch_id
+    return batch_id
+
+
 class ChangelogWriter:
     """``foreachBatch`` function that stores each batch's changed keys under its batch_id.
 
+    Batches that a repair added while the stream was stopped keep their numbers;
+    later batches of the stream move up by as many.
+
     ``after_write`` is called with the batch id once the rows are written and
     before the commit marker; a failure raised there leaves an uncommitted batch,
     which is how a crash between write and commit is rehearsed.
@@ -68,8 +89,12 @@ class ChangelogWriter:
         self.commits_path = commits_path
         self.sink = sink
         self.after_write = after_write
+        self.restored: list[int] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.restored is None:
+            self.restored = restored_batches(batch.sparkSession, self.commits_path, self.sink)
+        batch_id = free_number(batch_id, self.restored)
         batch.write.mode("overwrite").parquet(batch_path(self.path, batch_id))
         if self.after_write is not None:
             self.after_write(batch_id)
