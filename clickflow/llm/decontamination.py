@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from clickflow.llm.common import table
 
 WINDOW_WORDS = 13
-# Benchmark text that one automaton may hold; a larger benchmark takes several scans.
-AUTOMATON_CHARS = 4_000_000
 
 WORD_BYTES = bytes(range(0x30, 0x3A)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
 # Lower-cases A-Z and turns every other byte that is not part of a word into a blank.
@@ -33,42 +31,38 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def build_automaton(items: tuple[tuple[str | None, bytes | None], ...], window: int = WINDOW_WORDS):
-    """Automaton over all windows of ``items`` (item_id, text), or None if they hold no word.
+    """Numbers of the words of ``items`` (item_id, text), and the automaton over all their windows.
 
-    Windows are strings of words between blanks, one character per byte. Each
-    leads to its number of words and the items that hold it. A worker process
-    keeps its automata from task to task.
+    Windows are runs of word numbers, which take a fifth of the memory of their
+    letters. Each leads to its number of words and the items that hold it. There
+    is no automaton if the items hold no word. A worker process keeps it from
+    task to task.
     """
-    owners: dict[bytes, set] = defaultdict(set)
-    lengths = {}
+    numbers: dict[bytes, int] = {}
+    owners: dict[tuple[int, ...], set] = defaultdict(set)
     for item_id, text in items:
-        words = words_of(text or b"")
+        words = [numbers.setdefault(word, len(numbers) + 1) for word in words_of(text or b"")]
         size = min(window, len(words))
         for i in range(len(words) - size + 1 if size else 0):
-            pattern = b" " + b" ".join(words[i : i + size]) + b" "
-            owners[pattern].add(item_id)
-            lengths[pattern] = size
-    automaton = ahocorasick.Automaton()
-    for pattern, ids in owners.items():
-        automaton.add_word(pattern.decode("latin-1"), (lengths[pattern], ids - {None}))
+            owners[tuple(words[i : i + size])].add(item_id)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    while owners:
+        run, ids = owners.popitem()
+        automaton.add_word(run, (len(run), ids - {None}))
     automaton.make_automaton()
-    return automaton if owners else None
+    return numbers, automaton if numbers else None
 
 
-def scan_text(text: bytes, automaton) -> tuple[int, set, list[tuple[int, int]]]:
+def scan_text(text: bytes, numbers: dict[bytes, int], automaton) -> tuple[int, set, list[tuple[int, int]]]:
     """Number of words, items found, and the stretches of words (first, last) that matches cover."""
     words = words_of(text)
     if automaton is None or not words:
         return len(words), set(), []
-    normal = " " + b" ".join(words).decode("latin-1") + " "
     items, matches = set(), []
-    blanks = None
-    for end, (size, ids) in automaton.iter(normal):
-        if blanks is None:
-            blanks = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 32)
-        last = int(np.searchsorted(blanks, end)) - 1
+    # Words that no item holds share number 0, which no window has.
+    for last, (size, ids) in automaton.iter(tuple(numbers.get(word, 0) for word in words)):
         matches.append((last - size + 1, last))
         items |= ids
     stretches: list[tuple[int, int]] = []
@@ -95,21 +89,13 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     the original text. Items shorter than ``window`` words match as a whole; null
     or wordless items and texts match nothing. An item without ``item_id`` marks
     spans but is not listed. Columns pass through; one named ``scan`` is replaced.
+
+    The benchmark is a chosen set of test items that does not grow with ``docs``:
+    every worker holds all of it, in about 110 MB for each million characters.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
-    text = F.col("text").cast("binary")
-    chars = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = chars // AUTOMATON_CHARS + 1
-    scans = []
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toLocalIterator()
-        scans.append(_scanner(tuple((r["item_id"], r["text"] and bytes(r["text"])) for r in own), window)(text))
-    result = F.struct(
-        scans[0]["n_words"].alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[s["items"] for s in scans])))).alias("items"),
-        F.flatten(F.array(*[s["spans"] for s in scans])).alias("spans"),
-    )
-    return docs.withColumn("scan", result if parts > 1 else scans[0])
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator()
+    own = tuple((item_id, text and bytes(text)) for item_id, text in items)
+    return docs.withColumn("scan", _scanner(own, window)(F.col("text").cast("binary")))
 
 
 def _scanner(items: tuple, window: int):
@@ -118,10 +104,10 @@ def _scanner(items: tuple, window: int):
     kind = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(span))])
 
     def scan(texts: pa.Array) -> pa.Array:
-        automaton = build_automaton(items, window)
+        numbers, automaton = build_automaton(items, window)
         rows = []
         for text in texts.to_pylist():
-            n_words, found, stretches = scan_text(text or b"", automaton)
+            n_words, found, stretches = scan_text(text or b"", numbers, automaton)
             places = byte_spans(text or b"", stretches)
             spans = [{"first": a, "last": b, "start": c, "stop": d} for (a, b), (c, d) in zip(stretches, places, strict=True)]
             rows.append({"n_words": n_words, "items": sorted(found), "spans": spans})

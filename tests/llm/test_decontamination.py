@@ -5,8 +5,7 @@ import re
 
 import pytest
 
-from clickflow.llm import decontamination
-from clickflow.llm.decontamination import document_contamination, scan_documents
+from clickflow.llm.decontamination import build_automaton, document_contamination, scan_documents, scan_text
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -46,9 +45,7 @@ ITEMS = [(1, "One, two; THREE"), (2, " ".join(f"w{i}" for i in range(20))), (3,
 TEXT = "Ünd one TWO\nthree. w3 w4 w5 w6 w7 w8 w9 w10 w11 w12 w13 w14 w15! é 7 one two threes"
 
 
-@pytest.mark.parametrize("chars", [4_000_000, 40])
-def test_spans_point_into_the_original_text(spark, monkeypatch, chars):
-    monkeypatch.setattr(decontamination, "AUTOMATON_CHARS", chars)
+def test_spans_point_into_the_original_text(spark):
     docs = spark.createDataFrame([(TEXT, "s")], "text string, scan string")
     scan = scan_documents(docs, spark.createDataFrame(ITEMS, "item_id int, text string")).first()["scan"]
     data = TEXT.encode()
@@ -57,6 +54,15 @@ def test_spans_point_into_the_original_text(spark, monkeypatch, chars):
     assert scan["items"] == ["1", "2"]
 
 
+def test_one_automaton_holds_a_large_benchmark():
+    # Made-up items: 2,000 runs of 40 numbered words, each run sharing half its words with the next.
+    items = tuple((str(i), " ".join(f"w{j}" for j in range(20 * i, 20 * i + 40)).encode()) for i in range(2000))
+    numbers, automaton = build_automaton(items)
+    assert len(numbers) == 20 * 2001
+    text = b"start " + b" ".join(b"w%d" % j for j in range(19_995, 20_010)) + b" w1 w2 end"
+    assert scan_text(text, numbers, automaton) == (19, {"999"}, [(1, 15)])
+
+
 def test_nulls_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id int, text string")
