@@ -16,6 +16,7 @@ from clickflow.operators import ingest
 from clickflow.operators import inventory
 from clickflow.operators import lateness as late
 from clickflow.operators import metrics as m
+from clickflow.operators import related
 from clickflow.operators import sessions
 from clickflow.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE, RECORD_KEYS
 from clickflow.session import ensure_utc
@@ -178,6 +179,11 @@ def store_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.store_sales_report(ingest.events_of_type(all_messages(spark, data_dir), PURCHASE))
 
 
+def related_products(spark: SparkSession, data_dir: str, n: int = related.DEFAULT_RELATED) -> DataFrame:
+    views = ingest.events_of_type(all_messages(spark, data_dir), PAGE_VIEW).select("user_id", "product_id")
+    return related.related_products(staged(views.distinct(), "views"), n)
+
+
 def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     # Producers may repeat a field inside a nested object; such payloads count too.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
