@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from functools import lru_cache
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -31,38 +32,50 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
+def _sign(number: int) -> str:
+    return chr(number).encode("utf-8", "surrogatepass").decode("latin-1")
+
+
 @lru_cache(maxsize=1)
 def build_automaton(items: tuple[tuple[str | None, bytes | None], ...], window: int = WINDOW_WORDS):
-    """Numbers of the words of ``items`` (item_id, text), and the automaton over all their windows.
+    """A sign for each word of ``items`` (item_id, text), and the automaton over all their windows.
 
-    Windows are runs of word numbers, which take a fifth of the memory of their
-    letters. Each leads to its number of words and the items that hold it. There
-    is no automaton if the items hold no word. A worker process keeps it from
-    task to task.
+    Signs are the UTF-8 bytes of numbered characters, one to four letters. They
+    take less memory than the words, and a match can only begin where a word does.
+    Each window leads to its number of words and the items that hold it. There is
+    no automaton if the items hold no word. A worker process keeps it from task to
+    task.
     """
-    numbers: dict[bytes, int] = {}
-    owners: dict[tuple[int, ...], set] = defaultdict(set)
+    signs: dict[bytes, str] = {}
+    owners: dict[str, set] = defaultdict(set)
+    lengths: dict[str, int] = {}
     for item_id, text in items:
-        words = [numbers.setdefault(word, len(numbers) + 1) for word in words_of(text or b"")]
+        words = [signs.setdefault(word, _sign(len(signs) + 1)) for word in words_of(text or b"")]
         size = min(window, len(words))
         for i in range(len(words) - size + 1 if size else 0):
-            owners[tuple(words[i : i + size])].add(item_id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    while owners:
-        run, ids = owners.popitem()
-        automaton.add_word(run, (len(run), ids - {None}))
+            run = "".join(words[i : i + size])
+            owners[run].add(item_id)
+            lengths[run] = size
+    automaton = ahocorasick.Automaton()
+    for run, ids in owners.items():
+        automaton.add_word(run, (lengths[run], ids - {None}))
     automaton.make_automaton()
-    return numbers, automaton if numbers else None
+    return signs, automaton if signs else None
 
 
-def scan_text(text: bytes, numbers: dict[bytes, int], automaton) -> tuple[int, set, list[tuple[int, int]]]:
+def scan_text(text: bytes, signs: dict[bytes, str], automaton) -> tuple[int, set, list[tuple[int, int]]]:
     """Number of words, items found, and the stretches of words (first, last) that matches cover."""
     words = words_of(text)
     if automaton is None or not words:
         return len(words), set(), []
     items, matches = set(), []
-    # Words that no item holds share number 0, which no window has.
-    for last, (size, ids) in automaton.iter(tuple(numbers.get(word, 0) for word in words)):
+    # Words that no item holds share a sign that no window has.
+    found = list(map(signs.get, words, repeat("\0")))
+    stops = None
+    for end, (size, ids) in automaton.iter("".join(found)):
+        if stops is None:
+            stops = np.cumsum(list(map(len, found)))
+        last = int(np.searchsorted(stops, end + 1))
         matches.append((last - size + 1, last))
         items |= ids
     stretches: list[tuple[int, int]] = []
@@ -91,7 +104,9 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     spans but is not listed. Columns pass through; one named ``scan`` is replaced.
 
     The benchmark is a chosen set of test items that does not grow with ``docs``:
-    every worker holds all of it, in about 110 MB for each million characters.
+    every worker holds all of it, in about 190 MB for each million characters.
+    It may hold 1.1 million different words, as many as there are characters;
+    with more, the job fails.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator()
     own = tuple((item_id, text and bytes(text)) for item_id, text in items)
@@ -104,10 +119,10 @@ def _scanner(items: tuple, window: int):
     kind = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(span))])
 
     def scan(texts: pa.Array) -> pa.Array:
-        numbers, automaton = build_automaton(items, window)
+        signs, automaton = build_automaton(items, window)
         rows = []
         for text in texts.to_pylist():
-            n_words, found, stretches = scan_text(text or b"", numbers, automaton)
+            n_words, found, stretches = scan_text(text or b"", signs, automaton)
             places = byte_spans(text or b"", stretches)
             spans = [{"first": a, "last": b, "start": c, "stop": d} for (a, b), (c, d) in zip(stretches, places, strict=True)]
             rows.append({"n_words": n_words, "items": sorted(found), "spans": spans})

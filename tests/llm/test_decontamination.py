@@ -57,10 +57,10 @@ def test_spans_point_into_the_original_text(spark):
 def test_one_automaton_holds_a_large_benchmark():
     # Made-up items: 2,000 runs of 40 numbered words, each run sharing half its words with the next.
     items = tuple((str(i), " ".join(f"w{j}" for j in range(20 * i, 20 * i + 40)).encode()) for i in range(2000))
-    numbers, automaton = build_automaton(items)
-    assert len(numbers) == 20 * 2001
+    signs, automaton = build_automaton(items)
+    assert len(signs) == 20 * 2001
     text = b"start " + b" ".join(b"w%d" % j for j in range(19_995, 20_010)) + b" w1 w2 end"
-    assert scan_text(text, numbers, automaton) == (19, {"999"}, [(1, 15)])
+    assert scan_text(text, signs, automaton) == (19, {"999"}, [(1, 15)])
 
 
 def test_nulls_and_empty_tables(spark):
