@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.functions.dates import floor_div
 from clickflow.operators import changelog as cl
 from clickflow.schema import SINK_TABLES
 from clickflow.session import ensure_utc, new_run_dir
@@ -182,10 +183,7 @@ def upsert_ticket_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshots_to_keep(snapshots: DataFrame, commits: DataFrame, keep: int = 3, sink: str = "top_products") -> DataFrame:
     """Batch ids of ``snapshots`` to keep: the ``keep`` newest finished, and newer unfinished ones."""
     finished = cl.committed_batches(commits, sink)
-    ranked = finished.select(
-        "batch_id", F.row_number().over(_newest_first()).alias("_pos")
-    )
-    newest_kept = ranked.where(F.col("_pos") <= keep).select("batch_id")
+    newest_kept = finished.orderBy(F.col("batch_id").desc()).limit(keep)
     newest_finished = finished.agg(F.max("batch_id")).scalar()
     present = snapshots.select("batch_id").distinct()
     unfinished_newer = (
@@ -196,17 +194,16 @@ def snapshots_to_keep(snapshots: DataFrame, commits: DataFrame, keep: int = 3, s
     return newest_kept.unionByName(unfinished_newer).distinct()
 
 
-def _newest_first():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("batch_id").desc())
+# Snapshots are small and many: a folder for each would cost far more than its rows.
+BATCHES_PER_FOLDER = 10_000
+FOLDER_COLUMN = "batches"
 
 
 class SnapshotStore:
-    """Top-N snapshots stored one folder per batch: ``<path>/batch_id=<n>/``.
+    """Top-N snapshots of many batches, stored in one folder per range of batches: ``<path>/batches=<n>/``.
 
     A store created by :meth:`create` owns its folder for the rest of the run and
-    may delete its own old batch folders in :meth:`prune`; a store opened on an
+    may delete its own old batches in :meth:`prune`; a store opened on an
     existing folder only reads.
     """
 
@@ -218,27 +215,48 @@ class SnapshotStore:
     @classmethod
     def create(cls, spark: SparkSession, path: str, snapshots: DataFrame) -> "SnapshotStore":
         """Write ``snapshots`` (with ``batch_id``) into a new store folder."""
-        snapshots.write.mode("errorifexists").partitionBy("batch_id").parquet(path)
-        return cls(spark, path, owned=True)
+        store = cls(spark, path, owned=True)
+        store._write(snapshots, "errorifexists")
+        return store
+
+    def _write(self, snapshots: DataFrame, mode: str) -> None:
+        (
+            snapshots.withColumn(FOLDER_COLUMN, floor_div(F.col("batch_id"), BATCHES_PER_FOLDER))
+            .hint("rebalance", FOLDER_COLUMN)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(FOLDER_COLUMN)
+            .parquet(self.path)
+        )
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, self.path).select("batch_id", "product_id", "views_count")
+        rows = read_table(self.spark, self.path, LOG_SCHEMAS["top_views_snap"])
+        return rows.select("batch_id", "product_id", "views_count")
 
     def prune(self, commits: DataFrame, keep: int = 3, sink: str = "top_products") -> DataFrame:
-        """Delete every batch folder outside :func:`snapshots_to_keep`; return the kept rows."""
+        """Delete every batch outside :func:`snapshots_to_keep`; return the kept rows.
+
+        Folders without a kept batch are deleted. Those that hold both kinds are
+        replaced by their kept rows.
+        """
         if not self.owned:
             raise PermissionError("prune only deletes batches of a store created in this run")
-        kept = snapshots_to_keep(self.read(), commits, keep, sink)
-        # One row per stored batch: the list of folders, not the data, reaches the driver.
-        doomed = [
-            r.batch_id
-            for r in self.read().select("batch_id").distinct().join(kept, "batch_id", "left_anti").collect()
-        ]
+        kept = staged(snapshots_to_keep(self.read(), commits, keep, sink), "kept-batches")
+        folder = floor_div(F.col("batch_id"), BATCHES_PER_FOLDER).alias("folder")
+        batches = self.read().select("batch_id").distinct().join(kept.withColumn("kept", F.lit(1)), "batch_id", "left")
+        counts = batches.groupBy(folder).agg(F.count("kept").alias("kept"), F.count(F.lit(1)).alias("stored"))
+        # One row per folder that holds an old batch: the list of folders, not the data, reaches the driver.
+        outdated = counts.where("kept < stored").collect()
+        mixed = [r.folder for r in outdated if r.kept]
+        if mixed:
+            rest = self.read().where(folder.isin(mixed)).join(kept, "batch_id", "left_semi")
+            self._write(staged(rest, "kept-snapshots"), "overwrite")
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for batch_id in doomed:
-            target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={int(batch_id)}")
-            target.getFileSystem(conf).delete(target, True)
+        for r in outdated:
+            if not r.kept:
+                target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{FOLDER_COLUMN}={r.folder}")
+                target.getFileSystem(conf).delete(target, True)
         return self.read()
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 from clickflow.operators import changelog as cl
+from clickflow.plans import serving
 from clickflow.plans.serving import CurrentTable, SnapshotStore
 from clickflow.session import new_run_dir
 
@@ -72,6 +74,23 @@ def test_prune_keeps_newest_finished_and_newer_unfinished(spark):
     assert sorted(r.batch_id for r in kept.collect()) == [3, 5, 6, 7]
 
 
+def test_prune_of_a_long_history_needs_few_folders(spark, monkeypatch):
+    monkeypatch.setattr(serving, "BATCHES_PER_FOLDER", 100)
+    snaps = spark.range(1, 1_001).selectExpr("id as batch_id", "'p' as product_id", "id as views_count")
+    path = f"{new_run_dir(spark, 'prune')}/snaps"
+    store = SnapshotStore.create(spark, path, snaps.unionByName(snaps))
+    assert len(list(Path(path).glob("batches=*"))) == 11
+    kept = store.prune(commits(spark, [("top_products", b) for b in (5, 250, 899)]), keep=2)
+    assert sorted(r.batch_id for r in kept.collect()) == sorted(2 * [250, *range(899, 1_001)])
+    assert sorted(p.name for p in Path(path).glob("batches=*")) == ["batches=10", "batches=2", "batches=8", "batches=9"]
+
+
+def test_prune_may_leave_nothing(spark):
+    snaps = spark.createDataFrame([(1, "p", 1)], "batch_id long, product_id string, views_count long")
+    store = SnapshotStore.create(spark, f"{new_run_dir(spark, 'prune')}/snaps", snaps)
+    assert store.prune(commits(spark, [("top_products", 2)]), keep=1).count() == 0
+
+
 def test_prune_refuses_foreign_store(spark):
     store = SnapshotStore(spark, "/nonexistent/snapshots")
     try:
