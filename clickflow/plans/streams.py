@@ -13,7 +13,8 @@ micro-batch, so the stored changelog is built over several batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ from clickflow.schema import (
     PURCHASE,
     SHOP_TOPICS,
 )
-from clickflow.session import new_run_dir
+from clickflow.session import new_run_dir, shuffle_partitions
 from clickflow.sources.archive import read_archive
 from clickflow.sources.messages import land_blocks, land_messages, message_stream_from_files
 from clickflow.sources.tables import read_commits, read_or_empty, read_table, staged
@@ -63,6 +64,26 @@ def _in_batches(spark: SparkSession, landing: str, topics: list[str] | None = No
     return message_stream_from_files(spark, landing, -(-_landed_files(spark) // MICRO_BATCHES), topics)
 
 
+# Every micro-batch commits each state partition as files of its own, however few rows it holds.
+RECORDS_PER_STATE_PARTITION = 50_000
+
+
+def _run_blocks(records: DataFrame, landing: str, block_minutes: float, start: Callable[[], list]) -> None:
+    """Land ``records`` in blocks of broker time and run the streams that ``start`` begins over each.
+
+    The state has as many partitions as the records need, at most the session's number for shuffles.
+    """
+    spark = records.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(records.count() / RECORDS_PER_STATE_PARTITION)
+
+    def start_sized() -> list:
+        with shuffle_partitions(spark, max(1, min(most, needed))):
+            return start()
+
+    pl.run_blocks(land_blocks(records, landing, block_minutes), start_sized)
+
+
 def _run(queries) -> None:
     pl.await_all(queries if isinstance(queries, list) else [queries])
 
@@ -249,8 +270,8 @@ def stream_all_outputs(spark: SparkSession, data_dir: str, block_minutes: float
     """
     run = new_run_dir(spark, "stream_all_outputs")
     out, landing = f"{run}/out", f"{run}/landing"
-    blocks = land_blocks(messages(spark, data_dir), landing, block_minutes)
-    pl.run_blocks(blocks, lambda: pl.start_all(lambda: message_stream_from_files(spark, landing, None), out, AVAILABLE_NOW))
+    start = lambda: pl.start_all(lambda: message_stream_from_files(spark, landing, None), out, AVAILABLE_NOW)
+    _run_blocks(messages(spark, data_dir), landing, block_minutes, start)
     schema = StructType.fromDDL(ALL_OUTPUT_COLUMNS)
     parts = []
     for name, rows in stored_outputs(spark, out).items():

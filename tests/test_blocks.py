@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from clickflow.sources.messages import land_blocks, message_stream_from_files
 from clickflow.streaming import pipelines as pl
 
 from compare import diff, spark_rows
+from helpers import event_records
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +98,20 @@ def test_one_failure_stops_all_and_a_restart_completes_them(spark, small, expect
     check(streams.stored_outputs(spark, f"{run}/out"), expected)
 
 
+def test_state_has_no_more_partitions_than_the_records_need(spark, monkeypatch):
+    purchase = {"user_id": "u", "event_type": "purchase", "price": 1.0, "timestamp": "2024-01-01T12:00:00Z"}
+    records = event_records(spark, [purchase] * 3)
+    session = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for per_partition, expected in ((3, 1), (2, 2), (0.1, session)):
+        monkeypatch.setattr(streams, "RECORDS_PER_STATE_PARTITION", per_partition)
+        run = new_run_dir(spark, "state")
+        streams._run_blocks(records, f"{run}/landing", 60, lambda: [pl.start_avg_ticket_changelog(
+            message_stream_from_files(spark, f"{run}/landing", None), f"{run}/out", streams.AVAILABLE_NOW)])
+        state = Path(pl.checkpoint_path(f"{run}/out", pl.TICKET_SINK), "state", "0")
+        assert len([p for p in state.iterdir() if p.name.isdigit()]) == expected
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == session > 2
+
+
 def test_any_cut_gives_the_same_pairs(spark, small):
     one = spark_rows(streams.stream_cart_conversions_multi_batch(spark, small, 10**7))
     many = spark_rows(streams.stream_cart_conversions_multi_batch(spark, small, 720))
