@@ -296,7 +296,7 @@ def stream_cart_conversions_multi_batch(
     records = messages(spark, data_dir, "kiosk_messages")
     landing = f"{run}/landing"
     start = lambda pipeline: [pipeline(message_stream_from_files(spark, landing, None), f"{run}/out", trigger=AVAILABLE_NOW)]
-    pl.run_blocks(land_blocks(records, landing, block_minutes), lambda: start(pl.start_cart_conversions))
+    _run_blocks(records, landing, block_minutes, lambda: start(pl.start_cart_conversions))
     emitted = read_or_empty(spark, f"{run}/out/cart_conversions", PAIR_COLUMNS).withColumn("status", F.lit("emitted"))
     dropped = conversions_by_status(records, block_minutes).where("status = 'dropped'")
     return emitted.unionByName(dropped).select("user_id", "product_id", "cart_ts", "purchase_ts", "status")
@@ -325,7 +325,7 @@ def repair_late_sales(spark: SparkSession, data_dir: str, block_minutes: float =
     records = messages(spark, data_dir, "kiosk_messages")
     landing = f"{run}/landing"
     start = lambda pipeline: [pipeline(message_stream_from_files(spark, landing, None), f"{run}/out", trigger=AVAILABLE_NOW)]
-    pl.run_blocks(land_blocks(records, landing, block_minutes), lambda: start(pl.start_sales_changelog))
+    _run_blocks(records, landing, block_minutes, lambda: start(pl.start_sales_changelog))
     log = read_table(spark, f"{run}/out/{pl.SALES_SINK}")
     current = CurrentTable(spark, f"{run}/current", *SALES_KEYS)
     current.merge(cl.committed_rows(log, read_commits(spark, pl.commits_path(f"{run}/out")), pl.SALES_SINK))
