@@ -20,10 +20,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.dates import utc_date
+from clickflow.functions.dates import floor_div, utc_date
 from clickflow.functions.wire import encode_payload
 from clickflow.operators import events as ev
 from clickflow.operators import metrics as m
@@ -106,24 +106,30 @@ def compact_archives(
     Each partition gets ``ceil(rows / rows_per_file)`` files. Rows are spread over
     those files by a hash of all their columns, which is deterministic, so a
     retried task writes the same rows. The per-partition counts are one row per
-    (archive, date) and are joined back to the rows. The compacted copy is written
+    (archive, date) and are joined back to the rows. Files are dealt to tasks by
+    the running number of rows, so that a task gets about ``2 * rows_per_file``
+    rows at most, however large the archive. The compacted copy is written
     to ``target_root``; a reader switches over once it is complete, which also
     keeps a streaming archive's own file log valid.
     """
     rows = read_archive(spark, source_root)
+    total = rows.count()
+    rows_per_task = min(rows_per_file, total // spark.sparkContext.defaultParallelism + 1)
     counts = rows.groupBy("archive", PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("archive", PARTITION_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
     slots = counts.select(
-        "archive",
-        PARTITION_COLUMN,
-        F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("long").alias("_files"),
-    )
-    placed = rows.join(slots, ["archive", PARTITION_COLUMN]).withColumn(
-        "_slot", F.pmod(F.xxhash64(*ARCHIVE_COLUMNS), F.col("_files"))
+        F.col("archive").alias("_archive"),
+        F.col(PARTITION_COLUMN).alias("_date"),
+        F.ceil(F.col("_rows") / F.lit(rows_per_file)).cast("long").alias("_files"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"),
     )
+    same_partition = (F.col("archive") == F.col("_archive")) & F.col(PARTITION_COLUMN).eqNullSafe(F.col("_date"))
+    slot = F.pmod(F.xxhash64(*ARCHIVE_COLUMNS), F.col("_files"))
+    task = floor_div(F.col("_before") + slot * rows_per_file, rows_per_task).cast("int")
     (
-        placed.repartition("archive", PARTITION_COLUMN, "_slot")
-        .drop("_files", "_slot")
-        .withColumn(BATCH_COLUMN, F.lit(NO_STREAM))
+        rows.join(F.broadcast(slots), same_partition)
+        .repartitionById(total // rows_per_task + 1, task)
+        .select(*ARCHIVE_COLUMNS, F.lit(NO_STREAM).alias(BATCH_COLUMN))
         .write.mode("errorifexists")
         .partitionBy("archive", PARTITION_COLUMN, BATCH_COLUMN)
         .parquet(target_root)

@@ -107,6 +107,20 @@ def test_compaction_keeps_rows_and_cuts_files(spark, events):
     assert max(a.values()) == 1
 
 
+def test_compaction_gives_no_task_more_than_two_files_of_rows(spark, events):
+    run = new_run_dir(spark, "compact")
+    rows = ar.archive_rows(events)
+    rows.write.partitionBy("archive", "fecha").parquet(f"{run}/src")
+    ar.compact_archives(spark, f"{run}/src", f"{run}/dst", rows_per_file=50)
+    # A file's name begins with the number of the task that wrote it.
+    task = F.regexp_extract(F.input_file_name(), "part-([0-9]+)-", 1)
+    written = spark.read.parquet(f"{run}/dst").groupBy(task).count().agg(F.max("count"), F.sum("count")).first()
+    assert written[0] <= 2.5 * 50 and written[1] == rows.count() > 500
+    files = {(r.archive, r.fecha): r.files for r in ar.files_per_partition(spark, f"{run}/dst").collect()}
+    for r in rows.groupBy("archive", "fecha").count().collect():
+        assert files[r.archive, r.fecha] <= -(-r["count"] // 50)
+
+
 def test_replay_round_trip(spark, events):
     run = new_run_dir(spark, "replay")
     root = f"{run}/archive"
