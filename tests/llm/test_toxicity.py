@@ -32,3 +32,29 @@ def test_held_out_texts_are_told_apart(spark, monkeypatch):
 def test_no_labels(spark):
     model = toxicity.train([], np.zeros(0, int), [])
     assert spark.range(1).select(toxicity.score_column(F.lit("x"), model).alias("s")).first()["s"] is not None
+
+
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 6_000)
+    rng = np.random.default_rng(3)
+    # 200 made-up insults, each in only a dozen of 24,000 texts.
+    insults = ["".join(rng.choice(list("bdgklmnprtvz"), 7)) for _ in range(200)]
+    plain = rng.choice(WORDS, (24_000, 5))
+    rows = [(i, " ".join([*plain[i], *([insults[i // 10 % 200]] if i % 10 == 0 else [])]), "xx") for i in range(24_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(24_000)], "doc_id long, toxic int")
+    model = toxicity.fit_on_labels(docs, labels)
+    assert np.mean(model.score([f"alo bemi {x} cotu" for x in insults]) >= toxicity.DECISION) > 0.9
+    assert np.mean(model.score([" ".join(x) for x in plain[:500]]) >= toxicity.DECISION) < 0.02
+
+
+def test_no_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, None, None)], "doc_id long, text string, lang string")
+    model = toxicity.fit_on_labels(docs, spark.createDataFrame([(None, 1), (2, 0)], "doc_id long, toxic int"))
+    assert 0 <= toxicity.score_documents(docs, model).first()["score"] <= 1
+
+
+def test_words_beyond_a_text_do_not_change_its_score():
+    model = toxicity.train(*_texts(4, 50), ["xx"] * 50)
+    texts = ["grubnak", "", "alo bemi grubnak", "É x_1 grubnak2hule", "hule"]
+    assert np.allclose(model.score(texts), [model.score([t])[0] for t in texts])
