@@ -26,11 +26,13 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 WIDTHS = (1, 2, 3)
 DIMENSIONS, FILTERS = 8, 8
-# Few texts are passed over more often, up to about this many steps.
+# Few texts are passed over more often, up to about this many texts in all.
 TRAINING_STEPS = 15_000
 LEAST_PASSES, MOST_PASSES = 3, 10
 # Labelled texts that one task descends over before parameters are averaged.
-TASK_TEXTS = 10_000
+TASK_TEXTS = 5_000
+# Texts of one gradient step.
+STEP_TEXTS = 8
 DECISION = 0.7
 # Characters of the texts that are taken apart at a time.
 STRETCH_CHARS = 200_000
@@ -135,23 +137,23 @@ class TextClassifier:
         return np.concatenate(found)
 
 
-def _step(model: TextClassifier, units: np.ndarray, label: int, rate: float) -> None:
-    """One gradient step; only the words where a filter responded most strongly learn."""
+def _step(model: TextClassifier, units: np.ndarray, starts: np.ndarray, stops: np.ndarray, labels: np.ndarray, rate: float) -> None:
+    """One gradient step over a few texts; only the words where a filter responded most strongly learn."""
     embedded = model.embed(units)
-    responses = model.responses(embedded)
-    places = [r.argmax(0) for r in responses]
-    pooled = np.maximum(np.concatenate([r[p, np.arange(FILTERS)] for r, p in zip(responses, places, strict=True)]), 0)
-    error = float(model.scores(pooled)[0]) - label
-    back = error * model.weights * (pooled > 0)
-    model.weights -= rate * (error * pooled / (1 + np.abs(pooled).max()) + 1e-4 * model.weights)
-    model.bias -= rate * error
-    for own, at, slope in zip(model.filters, places, np.split(back, len(WIDTHS)), strict=True):
+    responses = np.concatenate(model.responses(embedded), axis=1)
+    places = np.array([start + responses[start : stop + 1].argmax(0) for start, stop in zip(starts, stops, strict=True)])
+    pooled = np.maximum(responses[places, np.arange(places.shape[1])], 0)
+    errors = (model.scores(pooled) - labels)[:, None]
+    back = errors * model.weights * (pooled > 0)
+    model.weights -= rate * ((errors * pooled / (1 + pooled.max(1, keepdims=True))).sum(0) + 1e-4 * len(labels) * model.weights)
+    model.bias -= rate * errors.sum()
+    for own, at, slope in zip(model.filters, np.split(places, len(WIDTHS), 1), np.split(back, len(WIDTHS), 1), strict=True):
         for k in range(len(own)):
-            seen = embedded[at + k]
-            moved = np.clip(rate * slope[:, None] * own[k].T, -0.1, 0.1) / units.shape[1]
-            own[k] -= np.clip(rate * slope * seen.T, -0.1, 0.1) * 0.1
-            rows = units[at + k]
-            np.subtract.at(model.embeddings, rows, np.repeat(moved[:, None], rows.shape[1], 1))
+            moved = np.clip(rate * slope[:, :, None] * own[k].T, -0.1, 0.1) / units.shape[1]
+            own[k] -= np.clip(rate * slope[:, :, None] * embedded[at + k], -0.1, 0.1).sum(0).T * 0.1
+            cells = units[at + k][..., None] * DIMENSIONS + np.arange(DIMENSIONS)
+            moved = np.broadcast_to(moved[:, :, None], cells.shape)
+            np.subtract.at(model.embeddings.reshape(-1), cells.reshape(-1), moved.reshape(-1).astype(np.float32))
     model.embeddings[0] = 0
 
 
@@ -159,8 +161,10 @@ def descend(model: TextClassifier, texts: list[str], labels: np.ndarray, rate: f
     """One pass of stochastic gradient descent over ``texts`` and their 0/1 ``labels``."""
     for part in _stretches(texts):
         units, starts, stops = word_units(texts[part])
-        for start, stop, label in zip(starts, stops, labels[part], strict=True):
-            _step(model, units[start : stop + PADDING], int(label), rate)
+        for i in range(0, len(starts), STEP_TEXTS):
+            own = slice(i, i + STEP_TEXTS)
+            first, last = starts[i], stops[own][-1] + PADDING
+            _step(model, units[first:last], starts[own] - first, stops[own] - first, labels[part][own], rate)
 
 
 def count_buckets(texts: list[str], labels: np.ndarray) -> np.ndarray:
