@@ -306,18 +306,28 @@ def _descend_all(texts: DataFrame, model: TextClassifier, rate: float) -> TextCl
     return averaged
 
 
+def _labelled_texts(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """(text, lang, toxic, order) of all ``docs`` that ``marked`` names, in random groups and random ``order``.
+
+    Texts are shuffled once, by ``doc_id``: that brings them to their labels and deals them out at random.
+    """
+    groups = docs.count() // TASK_TEXTS + 1
+    order = F.xxhash64("doc_id", "text")
+    texts = docs.select("doc_id", "text", "lang").where("doc_id is not null").repartition(groups, "doc_id")
+    joined = texts.join(marked.repartition(groups, "doc_id"), "doc_id")
+    return joined.select("text", "lang", "toxic", order.alias("order")).sortWithinPartitions("order", "toxic", "lang")
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> TextClassifier:
     """A classifier fitted on all ``docs`` that ``labels`` marks as toxic (1) or not (0).
 
     Four fifths of them give counts and parameters, the others all thresholds.
     """
     marked = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
-    tasks = marked.count() // TASK_TEXTS + 1
-    order = F.xxhash64("doc_id", "text")
-    texts = docs.select("doc_id", "text", "lang").join(marked, "doc_id").withColumn("order", order)
-    texts = stored(texts.repartition(tasks, "order").sortWithinPartitions("order", "toxic", "lang"), "labelled-texts")
+    texts = stored(_labelled_texts(docs, marked), "labelled-texts")
     held = F.pmod(F.xxhash64("order"), F.lit(5)) == 0
-    fitted = texts.where(~held).select("text", "toxic")
+    # Where few documents have labels, a task takes several groups.
+    fitted = texts.where(~held).select("text", "toxic").coalesce(marked.count() // TASK_TEXTS + 1)
     toxic, total = fitted.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     model = new_classifier(_count_all(fitted), toxic, total)
     for done in range(_passes(total) if total else 0):

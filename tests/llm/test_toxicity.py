@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from clickflow.llm import toxicity
+from clickflow.llm.common import stored
 
 # Invented words; "grubnak" stands for an insult.
 WORDS = ["alo", "bemi", "cotu", "dafe", "enip", "fosa", "giru", "hule"]
@@ -48,6 +49,27 @@ def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
     assert np.mean(model.score([" ".join(x) for x in plain[:500]]) >= toxicity.DECISION) < 0.02
 
 
+def test_texts_are_shuffled_once_on_their_way_to_the_classifier(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 200)
+    monkeypatch.setattr(toxicity, "TRAINING_STEPS", 0)
+    texts, labels = _texts(5)
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    marked = spark.createDataFrame(list(enumerate(labels.tolist())), "doc_id long, toxic int")
+    kept = []
+    monkeypatch.setattr(toxicity, "stored", lambda df, name: kept.append(df) or stored(df, name))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        toxicity.fit_on_labels(docs, marked)
+        plan = kept[0]._jdf.queryExecution().executedPlan().toString()
+        found = sorted((r["text"], r["toxic"]) for r in kept[0].collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One shuffle for the texts, one for the labels.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert found == sorted(zip(texts, labels.tolist(), strict=True))
+
+
 def test_no_labelled_texts(spark):
     docs = spark.createDataFrame([(1, None, None)], "doc_id long, text string, lang string")
     model = toxicity.fit_on_labels(docs, spark.createDataFrame([(None, 1), (2, 0)], "doc_id long, toxic int"))
