@@ -8,13 +8,15 @@ statistics rule out the wanted documents.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,22 +27,32 @@ from clickflow.session import new_run_dir
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 2
-# Encoded words remembered by each Python worker; a full memory starts afresh.
-CACHED_WORDS = 800_000
+# Encoded word parts remembered by each Python worker; a full memory starts afresh.
+CACHED_PARTS = 800_000
+# Parts that the tokenizer gets as one text.
+PARTS_AT_ONCE = 1_000
+# Bytes of text that are encoded at a time.
+STRETCH_BYTES = 8 << 20
 
-# Joins words for normalising; no letter, digit or white space, so it stays apart.
-MARK = "\0"
-# The vocabulary's word parts, in letters whose classes no Unicode version changes.
-PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-LATIN = regex.compile(r"[\x01-\u024f]*")
+# The vocabulary's word parts, in letters whose classes no Unicode version changes, and the end of a line.
+PART = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+LATIN = range(1, 0x250)
+WORD_END = "</w>"
+# Number of the part that ends a line; it has no ids.
+LINE_END = 0
 
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def _joined(lists: pa.ListArray, offsets: pa.Array) -> pa.ListArray:
+    """Lists that each hold the elements of successive ``lists``, from one of ``offsets`` to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words and of their parts.
+    """Encodes many texts at a time, each different word once, and remembers the ids of word parts.
 
     The vocabulary drops white space and never joins across it, so a text's ids
     are those of its words in a row. Words that differ in capitals or punctuation
@@ -49,51 +61,82 @@ class WordEncoder:
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        # Strings that the tokenizer finds before it normalises a text.
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        # The same vocabulary for parts that are normalised and split already.
+        self.part_tokenizer = Tokenizer.from_file(vocabulary)
+        self.part_tokenizer.normalizer = normalizers.Sequence([])
+        apart = pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.part_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(list(apart))
+        pieces = self.tokenizer.get_vocab()
+        self.ends_part = np.zeros(max(pieces.values()) + 1, bool)
+        self.ends_part[[i for piece, i in pieces.items() if piece.endswith(WORD_END)]] = True
+        # Latin letters are normalised one by one. Words with others go to the tokenizer whole, as do
+        # those with strings that it finds before it normalises a text.
+        self.normal = {c: self.tokenizer.normalizer.normalize_str(chr(c)) for c in LATIN if c != ord("\n")}
+        special = [regex.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([f"[^{chr(LATIN[0])}-{chr(LATIN[-1])}]", *special]))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = {"\n": LINE_END}
+        self.ids = pa.array([[]], pa.list_(pa.int32()))
+
+    def _remember(self, parts: list[str], ids: np.ndarray, stops: np.ndarray) -> None:
+        self.numbers.update(zip(parts, range(len(self.ids), len(self.ids) + len(parts)), strict=True))
+        offsets = np.concatenate([[0], stops]).astype(np.int32)
+        self.ids = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))])
+
+    def _learn_whole(self, texts: list[str]) -> None:
+        ids = [item.ids for item in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._remember(texts, np.fromiter(chain.from_iterable(ids), np.int32), np.cumsum([len(x) for x in ids]))
 
     def _learn_parts(self, parts: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        ids = [item.ids for item in encoded]
-        joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        stops = [0, *accumulate(4 * len(x) for x in ids)]
-        self.parts.update(zip(parts, (joined[a:b] for a, b in pairwise(stops)), strict=True))
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        normal = self.tokenizer.normalizer.normalize_str(MARK.join(texts)).split(MARK)
-        plain = len(normal) == len(texts) and not any(s in t for s in self.special for t in texts)
-        split = [
-            PART.findall(n) if plain and LATIN.fullmatch(n) else [t]
-            for n, t in zip(normal if plain else texts, texts, strict=True)
-        ]
-        new = list({part for parts in split for part in parts if part not in self.parts})
-        if new:
+        texts = [" ".join(parts[i : i + PARTS_AT_ONCE]) for i in range(0, len(parts), PARTS_AT_ONCE)]
+        encoded = self.part_tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(item.ids for item in encoded), np.int32)
+        stops = np.flatnonzero(self.ends_part[ids]) + 1
+        if len(stops) == len(parts):
+            self._remember(parts, ids, stops)
+        else:  # a vocabulary that does not mark where parts end
+            self._learn_whole(parts)
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Ids of each of ``words``, which hold no white space."""
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"\n")[0].as_py().decode("utf-8", "replace")
+        whole = {}
+        if self.whole.search(lines):
+            texts = lines.split("\n")
+            whole = {i: text for i, text in enumerate(texts) if self.whole.search(text)}
+            lines = "\n".join("" if i in whole else text for i, text in enumerate(texts))
+        parts = PART.findall(lines.translate(self.normal) + "\n" * (len(words) > 0))
+        if len(self.numbers) > CACHED_PARTS:
+            self._forget()
+        if new := list(set(parts).difference(self.numbers)):
             self._learn_parts(new)
-        known = self.parts.__getitem__
-        self.words.update(zip(words, (b"".join(map(known, parts)) for parts in split), strict=True))
-
-    def encode(self, text: bytes) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        new = {word for word in words if word not in self.words}
-        if new:
-            if len(self.words) + len(new) > CACHED_WORDS or len(self.parts) > CACHED_WORDS:
-                self.words.clear()
-                self.parts.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(self.words.__getitem__, words))
+        if new := list(set(whole.values()).difference(self.numbers)):
+            self._learn_whole(new)
+        numbers = np.fromiter(map(self.numbers.__getitem__, parts), np.int32, len(parts))
+        if whole:
+            places = np.flatnonzero(numbers == LINE_END)[list(whole)]
+            numbers = np.insert(numbers, places, [self.numbers[text] for text in whole.values()])
+        stops = np.flatnonzero(numbers == LINE_END) + 1
+        return _joined(self.ids.take(pa.array(numbers)), pa.array(np.concatenate([[0], stops])))
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """Ids of each of ``texts`` (UTF-8 without nulls), followed by ``end_id``."""
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        found = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = _joined(self._word_ids(found.dictionary).take(found.indices), words.offsets)
+        offsets = ids.offsets.to_numpy()
+        values = np.insert(ids.values.to_numpy()[: offsets[-1]], offsets[1:], end_id)
+        return pa.ListArray.from_arrays(pa.array(offsets + np.arange(len(offsets), dtype=np.int32)), pa.array(values))
 
 
 @lru_cache(maxsize=2)
 def word_encoder(vocabulary: str) -> WordEncoder:
-    """The encoder of this worker process, which keeps the words that it remembers."""
+    """The encoder of this worker process, which keeps the parts that it remembers."""
     return WordEncoder(vocabulary)
 
 
@@ -105,14 +148,13 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
-        words = word_encoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         for batch in batches:
-            ids = [words.encode(t or b"") + end for t in batch.column("text").to_pylist()]
-            offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-            values = np.frombuffer(b"".join(ids), "<u4").view(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+            texts = pc.fill_null(batch.column("text"), b"")
+            stretch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // STRETCH_BYTES
+            for first, stop in pairwise([0, *(np.flatnonzero(np.diff(stretch)) + 1), len(texts)]):
+                ids = encoder.encode(texts[first:stop], end_id)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:stop], ids], ["doc_id", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -4,10 +4,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from clickflow.llm import token_files
 from clickflow.llm.token_files import (
+    WordEncoder,
     default_vocabulary,
     document_tokens,
     read_token_files,
@@ -69,6 +72,53 @@ def test_odd_texts_round_trip_and_filters_reach_the_files(spark):
     assert "EqualTo(doc_id,4)" in one._jdf.queryExecution().toString() and one.count() == 1
 
 
+class Counting:
+    """A tokenizer that counts the texts it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **settings):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **settings)
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+
+def test_new_words_reach_the_tokenizer_many_at_a_time():
+    encoder = WordEncoder(default_vocabulary())
+    counters = []
+    for name in [n for n, value in vars(encoder).items() if isinstance(value, Tokenizer)]:
+        counters.append(Counting(getattr(encoder, name)))
+        setattr(encoder, name, counters[-1])
+    letters = "abcdefghij"
+    words = ["".join(letters[int(d)] for d in f"{i:05}") for i in range(20_000)]
+    found = encoder.encode(pa.array([" ".join(words).encode()], pa.binary()), 2).to_pylist()
+    assert found == [[*Tokenizer.from_file(default_vocabulary()).encode(" ".join(words)).ids, 2]]
+    assert 0 < sum(c.texts for c in counters) <= 200
+
+
+@pytest.mark.parametrize("cached", [token_files.CACHED_PARTS, 0])
+def test_every_character_is_encoded_as_by_the_tokenizer(monkeypatch, cached):
+    monkeypatch.setattr(token_files, "CACHED_PARTS", cached)
+    texts = [f"A{chr(c)}b {chr(c)} {chr(c)}{chr(c)} 1{chr(c)}'S don't!'s" for c in range(0x3100)]
+    texts += ["", " ", "x<|endoftext|>y", "</w> a</w>b", "\u0130ST \u03a3A\u03a3 e\u0301 \u65e5\u672c"]
+    encoder, tokenizer = WordEncoder(default_vocabulary()), Tokenizer.from_file(default_vocabulary())
+    for part in (texts[:9_000], texts[5_000:], [""], []):
+        found = encoder.encode(pa.array([t.encode() for t in part], pa.binary()), 2).to_pylist()
+        assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in part]
+
+
+def test_long_texts_stay_with_their_documents(spark):
+    docs = spark.range(5).selectExpr("id as doc_id", "repeat('ab cd ', int(if(id = 3, 0, 1000000 + id))) as text").coalesce(1)
+    path = new_run_dir(spark, "tokens")
+    write_token_files(docs, path, default_vocabulary())
+    each = len(Tokenizer.from_file(default_vocabulary()).encode("ab cd").ids)
+    found = {r["doc_id"]: r["n_tokens"] for r in token_positions(spark, path).collect()}
+    assert found == {i: 1 + each * (0 if i == 3 else 1_000_000 + i) for i in range(5)}
+
+
 def test_files_hold_bloom_filters_on_ids(spark, data_root):
     from pyarrow import orc
 
